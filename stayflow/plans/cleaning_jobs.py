@@ -29,11 +29,12 @@ def clean_table_base(spark: SparkSession) -> str:
 def clean_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Whole cleaning job: raw lines to the clean visit table, published as a new version.
 
-    The table is partitioned by admission month so monthly capacity reads prune
-    to one folder. The returned frame reads the published version back.
+    Each run publishes a complete new version; readers take the newest, so the
+    previous table is replaced without a window in which it is half written.
+    The returned frame reads the published version back.
     """
-    clean = clean_visits(spark, root).withColumn("periode", F.date_format("tgl_masuk", "yyyy-MM"))
-    path = store.write_version(clean, clean_table_base(spark), partition_by=("periode",))
+    clean = clean_visits(spark, root)
+    path = store.write_version(clean, clean_table_base(spark))
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_VISITS.fields])
 
 
