@@ -17,14 +17,23 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def class_stats(pred: DataFrame, model_col: str = "model", actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """One row per model: rows, and per class c tp_c, pred_c, act_c."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+def class_stats(pred: DataFrame, model_col: str = "model", actual: str = "actual", predicted: str = "predicted",
+                weight: str | None = None) -> DataFrame:
+    """One row per model: rows, and per class c tp_c, pred_c, act_c.
+
+    ``weight`` names a count column when each input row stands for several rows.
+    """
+    w = F.col(weight) if weight else F.lit(1)
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("bigint")
+
+    aggs = [total(F.lit(True)).alias("rows")]
     for c in config.CLASSES:
         aggs += [
-            F.count_if((F.col(actual) == c) & (F.col(predicted) == c)).alias(f"tp_{c}"),
-            F.count_if(F.col(predicted) == c).alias(f"pred_{c}"),
-            F.count_if(F.col(actual) == c).alias(f"act_{c}"),
+            total((F.col(actual) == c) & (F.col(predicted) == c)).alias(f"tp_{c}"),
+            total(F.col(predicted) == c).alias(f"pred_{c}"),
+            total(F.col(actual) == c).alias(f"act_{c}"),
         ]
     return pred.groupBy(F.col(model_col).alias("model")).agg(*aggs)
 
