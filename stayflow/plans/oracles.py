@@ -79,6 +79,30 @@ _CLEAN_BASED = {
 }
 
 
+HOLDOUT_SQL = {
+    "accuracy_by_model": "SELECT model, rows, correct, correct / rows AS accuracy FROM models",
+    "weighted_metrics": "SELECT model, sum(p * act) / max(rows) AS precision_w, sum(r * act) / max(rows) AS recall_w, "
+                        "sum(f1 * act) / max(rows) AS f1_w FROM f GROUP BY model",
+    "macro_f1": "SELECT model, avg(f1) FILTER (act > 0 OR pred > 0) AS f1_macro, "
+                "CAST(count(*) FILTER (act > 0 OR pred > 0) AS INTEGER) AS n_classes FROM f GROUP BY model",
+    "per_class_metrics": "SELECT model, cls, ['Pendek','Sedang','Panjang'][cls + 1] AS name, round(p, 4) AS precision, "
+                         "round(r, 4) AS recall, round(f1, 4) AS f1, act AS support FROM f",
+    "long_stay_recall_alert": "SELECT model, act AS support, round(r, 4) AS recall, round(r, 4) < 0.6 AS alert FROM f WHERE cls = 2",
+    "confusion_counts": "SELECT m.model, a.cls AS actual, b.cls AS predicted, "
+                        "(SELECT count(*) FROM holdout_scores h WHERE h.model = m.model AND h.actual = a.cls AND h.predicted = b.cls) AS n "
+                        "FROM models m, classes a, classes b",
+    "confusion_rates": "SELECT m.model, a.cls AS actual, b.cls AS predicted, "
+                       "coalesce((SELECT count(*) FROM holdout_scores h WHERE h.model = m.model AND h.actual = a.cls AND h.predicted = b.cls) "
+                       "/ nullif((SELECT count(*) FROM holdout_scores h WHERE h.model = m.model AND h.actual = a.cls), 0), 0.0) AS rate "
+                       "FROM models m, classes a, classes b",
+}
+
+
+def holdout_sql(name: str) -> str:
+    """Full DuckDB statement for a metric over held-out predictions."""
+    return (_SQL_DIR / "holdout_metrics.sql").read_text() + HOLDOUT_SQL[name]
+
+
 def cleaning_sql(name: str) -> str:
     """Full DuckDB statement for a cleaning-based job."""
     return _cte() + _CLEAN_BASED[name]

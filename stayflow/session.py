@@ -18,11 +18,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     and registered; on a cluster the setting is expected to be present.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="stayflow-ckpt-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    active = sc.getCheckpointDir()
+    if active:
+        return active
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stayflow-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession) -> str:

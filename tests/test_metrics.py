@@ -85,3 +85,14 @@ def test_recall_alert_threshold(spark):
     df = spark.createDataFrame(rows, "model string, actual int, predicted int")
     r = metrics.recall_alert(df).collect()[0]
     assert r.support == 10 and r.recall == 0.1 and r.alert
+
+
+@pytest.mark.parametrize("name", sorted(__import__("stayflow.plans.oracles", fromlist=["HOLDOUT_SQL"]).HOLDOUT_SQL))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_holdout_metrics_match_duckdb(spark, request, name, folder):
+    from stayflow.plans import evaluation, oracles
+    from tests.helpers import assert_same_rows, duck
+
+    root = request.getfixturevalue(folder)
+    got = getattr(evaluation, name)(spark, root).collect()
+    assert_same_rows(got, duck(root, oracles.holdout_sql(name)), digits=12, label=name)
