@@ -40,9 +40,12 @@ def score_records(spark: SparkSession, root: str, model: str = config.BOOSTING)
 
 def bulk_score_export(spark: SparkSession, root: str, model: str = config.BOOSTING) -> DataFrame:
     """The downloadable bulk result, also written as a header CSV without an index column."""
-    view = scoring.export_view(scored_requests(spark, root, model))
-    path = store.write_version(view, f"{work_dir(spark)}/bulk_export", fmt="csv", header="true", escape='"')
-    return spark.read.schema(view.schema).option("header", "true").option("escape", '"').csv(path)
+    view = scoring.export_view(scored_requests(spark, root, model)).cache()
+    # keep padding: the CSV writer trims values unless told not to
+    csv_options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    store.write_version(view, f"{work_dir(spark)}/bulk_export", fmt="csv", **csv_options)
+    # CSV cannot tell a null from an empty text, so the result is the exported view itself
+    return view
 
 
 def prediction_distribution(spark: SparkSession, root: str) -> DataFrame:
