@@ -36,7 +36,7 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 def text_key(text: Column) -> Column:
     """A 128-bit key of a text; equal texts, and only they, share it. Null for null."""
-    return F.md5(text.cast("binary"))
+    return F.unhex(F.md5(text.cast("binary")))
 
 
 def remainder_of_id(doc_id: Column, divisor: int) -> Column:
