@@ -106,3 +106,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = assign_shards(docs, F.col("doc_id"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with the shard that each belongs to and its slot there."""
+    return assign_shards(docs, F.col("doc_id"))

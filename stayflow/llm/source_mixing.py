@@ -95,3 +95,10 @@ def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a stream that mixes the sources by tempered weights."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source")
     return mix_sources(docs)
+
+
+def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents with their own columns, written out in the order of the mixed stream."""
+    rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    place = ["mix_slot", "mix_place"]
+    return mix_sources(rows).repartitionByRange(*place).sortWithinPartitions(*place).select("document.*")
