@@ -6,9 +6,10 @@ doubling intervals, throws points in time at the places of a signature; each pla
 earliest. Two signatures agree at a place with a probability that equals the similarity, and the
 work for a signature hardly depends on the text's length.
 
-Texts whose signatures agree in a whole band are compared exactly. To keep that linear in large
-groups, the members of a band's bucket first meet one of their number, and only those still apart
-afterwards meet each other.
+Texts whose signatures agree in a whole band share a bucket and are compared exactly. First every
+member of a bucket meets one of them, which settles most groups with few comparisons. Buckets
+whose members are still apart afterwards are compared throughout, in blocks of bounded size that
+return only the links that join something.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from stayflow.llm.components import connected_components
 from stayflow.llm.shingles import mixed, shingle_bags
 
 BANDS, BAND_ROWS = 20, 6
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE, BLOCK_TEXTS, COLUMNS_AT_ONCE = 2000, 400, 4096
 
 
 def bag_signatures(owner: np.ndarray, items: np.ndarray, weights: np.ndarray, texts: int, places: int) -> np.ndarray:
@@ -125,38 +126,54 @@ def link_texts(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, Data
     texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(wanted, "text_key", "left_semi")
     bags = stored(texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", text_bag("text").alias("bag")), "bags")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        a, b = (bags.select(F.col("text_key").alias(x), F.col("bag").alias(f"bag_{x}")) for x in "ab")
-        both = pairs.join(a, "a").join(b, "b")
-        return stored(both.where(similarity(F.col("bag_a"), F.col("bag_b")) >= threshold).select("a", "b"), "near-texts")
-
-    links, component = None, F.col("text_key")
-    for attempt in range(3):
-        known = members.withColumn("component", component)
-        if links is not None:
-            known = members.join(connected_components(links).withColumnRenamed("node", "text_key"), "text_key", "left")
-            known = known.withColumn("component", F.coalesce("component", "text_key"))
-            mixed_up = known.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            known = stored(known.join(mixed_up.select("band", "bucket"), ["band", "bucket"]), "bucket-members")
-        pairs = _star_pairs(known, attempt) if attempt < 2 else _pairs_apart(known)
-        found = verified(pairs.distinct())
-        links = found if links is None else links.unionByName(found)
-    return signed.select("doc_id", "text_key"), connected_components(links).withColumnRenamed("node", "text_key")
-
-
-def _star_pairs(members: DataFrame, attempt: int) -> DataFrame:
-    """Each member with the first of its bucket, if that is in another component; every attempt has another order."""
-    order = F.struct((F.xxhash64("band", "text_key") if attempt else F.lit(0)).alias("h"), F.col("text_key").alias("k"), "component")
-    centre = members.groupBy("band", "bucket").agg(F.min(order).alias("c"))
-    pairs = members.join(centre, ["band", "bucket"]).where("component <> c.component")
-    return pairs.select(F.least("text_key", "c.k").alias("a"), F.greatest("text_key", "c.k").alias("b"))
-
-
-def _pairs_apart(members: DataFrame) -> DataFrame:
-    """The pairs of each bucket that are still in different components."""
-    a = members.select("band", "bucket", F.col("text_key").alias("a"), F.col("component").alias("of_a"))
-    b = members.select("band", "bucket", F.col("text_key").alias("b"), F.col("component").alias("of_b"))
-    return a.join(b, ["band", "bucket"]).where("a < b and of_a <> of_b").select("a", "b")
+    centre = members.groupBy("band", "bucket").agg(F.min("text_key").alias("a"))
+    pairs = members.join(centre, ["band", "bucket"]).where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
+    a, b = (bags.select(F.col("text_key").alias(x), F.col("bag").alias(f"bag_{x}")) for x in "ab")
+    near = similarity(F.col("bag_a"), F.col("bag_b")) >= threshold
+    links = stored(pairs.join(a, "a").join(b, "b").where(near).select("a", "b"), "near-texts")
+
+    found = connected_components(links).withColumnRenamed("node", "text_key")
+    known = stored(members.join(found, "text_key", "left").withColumn("component", F.coalesce("component", "text_key")), "bucket-members")
+    more = _blocks(known).join(bags, "text_key").groupBy("band", "bucket", "first", "second").applyInPandas(
+        lambda frame: compare_block(frame, threshold), "a binary, b binary")
+    return signed.select("doc_id", "text_key"), connected_components(links.unionByName(more)).withColumnRenamed("node", "text_key")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several components, dealt to pairs of blocks that cover all their pairs.
+
+    Buckets of two have been compared already, and of buckets with the same members one is enough.
+    """
+    content = F.struct(F.sum(F.xxhash64("text_key").cast("decimal(38,0)")), F.count(F.lit(1)))
+    apart = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"), content.alias("content"), F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = apart.where("x <> y and n > 2").groupBy("content").agg(F.min(F.struct("band", "bucket", "n")).alias("one")).select("one.*")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    own, other = F.pmod(F.xxhash64("text_key"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = members.join(apart, ["band", "bucket"]).select("band", "bucket", "text_key", "component", own.alias("own"), other.alias("other"))
+    return dealt.select("band", "bucket", "text_key", "component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+
+
+def compare_block(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links ``a, b`` that join the components of a block, for columns ``text_key, component, bag``."""
+    keys, sizes = frame.text_key.to_numpy(), frame.bag.map(len).to_numpy()
+    _, group = np.unique(frame.component.map(bytes).to_numpy(), return_inverse=True)
+    owner, (_, item, times) = np.repeat(np.arange(len(frame)), sizes), np.unique(np.concatenate(frame.bag), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    owner, column = owner[times[item] > 1], column[item[times[item] > 1]]
+    shared = np.zeros((len(frame), len(frame)), np.float32)
+    for start in range(0, int((times > 1).sum()), COLUMNS_AT_ONCE):
+        here = (column >= start) & (column < start + COLUMNS_AT_ONCE)
+        holds = np.zeros((len(frame), COLUMNS_AT_ONCE), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        shared += holds @ holds.T
+    near = shared >= threshold * (sizes[:, None] + sizes - shared)
+    links = []
+    for row in range(len(frame)):
+        for other in np.flatnonzero(near[row] & (group != group[row])):
+            if group[other] != group[row]:
+                links.append((keys[row], keys[other]))
+                group[group == group[other]] = group[row]
+    return pd.DataFrame(links, columns=["a", "b"])
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

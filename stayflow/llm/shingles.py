@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 WORD = re.compile(r"\w+")
@@ -33,19 +34,19 @@ def shingle_bags(texts: list[str | None], length: int = 5) -> tuple[np.ndarray,
     Case and punctuation don't count. A text with fewer words than a shingle has one shingle of them all; null
     and wordless texts have none.
     """
-    number: dict[str, int] = {}
-    flat, begins, short = [], [0], []
+    flat, lengths, short = [], [], []
     for i, text in enumerate(texts):
         words = WORD.findall(text.lower()) if text else []
         if 0 < len(words) < length:
             short.append((i, xxhash.xxh3_64_intdigest(" ".join(words))))
             words = []
-        flat += [number.setdefault(w, len(number)) for w in words]
-        begins.append(len(flat))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in number), np.uint64, len(number))
-    runs = mixed(running_hashes(hashes[np.array(flat, np.int64)], length)) if flat else np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(begins))
-    whole = owner[: len(runs)] == owner[length - 1 :] if len(runs) else np.zeros(0, bool)
+        flat += words
+        lengths.append(len(words))
+    coded = pa.array(flat, pa.string()).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    runs = mixed(running_hashes(hashes[coded.indices.to_numpy()], length))
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    whole = owner[: len(runs)] == owner[len(owner) - len(runs) :]
     owner, runs = owner[: len(runs)][whole], runs[whole]
     if short:
         owner = np.concatenate((owner, np.array([i for i, _ in short])))
