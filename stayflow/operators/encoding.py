@@ -2,8 +2,8 @@
 
 A vocabulary is a small table (feature, value, code). Encoding applies it as a
 literal map lookup inside one projection, so scoring stays a narrow,
-shuffle-free, code-generated stage; vocabularies above a size bound are joined
-instead.
+shuffle-free, code-generated stage. It holds the distinct category texts of a model,
+never data that grows with the rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from stayflow import config
 
-# Vocabulary entries applied as an in-expression map; larger vocabularies are joined.
-MAP_LOOKUP_LIMIT = 20_000
-
 
 def fit_vocabulary(train: DataFrame, features: tuple[str, ...] = config.CATEGORY_FEATURES) -> DataFrame:
     """Each feature's distinct training values (null as 'nan'), coded 0.. in code-point order."""
@@ -40,12 +37,9 @@ class Vocabulary:
         self.entries = entries
 
     @classmethod
-    def from_frame(cls, vocab: DataFrame, limit: int = MAP_LOOKUP_LIMIT) -> "Vocabulary":
-        rows = vocab.select("feature", "value", "code").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"vocabulary has more than {limit} entries; use encode_by_join")
+    def from_frame(cls, vocab: DataFrame) -> "Vocabulary":
         entries: dict[str, dict[str, int]] = {}
-        for r in rows:
+        for r in vocab.select("feature", "value", "code").where("value is not null and code is not null").collect():
             entries.setdefault(r.feature, {})[r.value] = int(r.code)
         return cls(entries)
 
@@ -54,7 +48,7 @@ class Vocabulary:
         mapping = self.entries.get(feature, {})
         if not mapping:
             return F.lit(config.UNSEEN_CODE)
-        lit_map = F.create_map(*[x for v, c in sorted(mapping.items()) for x in (F.lit(v), F.lit(c))])
+        lit_map = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
         return F.coalesce(F.try_element_at(lit_map, col), F.lit(config.UNSEEN_CODE))
 
     def value_of(self, feature: str, code: Column) -> Column:
@@ -63,7 +57,7 @@ class Vocabulary:
         shown = code.cast("string")
         if not mapping:
             return shown
-        lit_map = F.create_map(*[x for v, c in sorted(mapping.items(), key=lambda kv: kv[1]) for x in (F.lit(c), F.lit(v))])
+        lit_map = F.map_from_arrays(F.lit(list(mapping.values())), F.lit(list(mapping)))
         return F.coalesce(F.try_element_at(lit_map, code), shown)
 
 
@@ -72,30 +66,11 @@ def encode(df: DataFrame, vocab: Vocabulary, features: tuple[str, ...] = config.
     return df.withColumns({f: vocab.code_of(f, F.col(f)) for f in features})
 
 
-def encode_by_join(df: DataFrame, vocab: DataFrame, features: tuple[str, ...] = config.CATEGORY_FEATURES) -> DataFrame:
-    """Join-based encoding for vocabularies too large for an in-expression map."""
-    from stayflow.operators.common import maybe_broadcast
-
-    out = df
-    for f in features:
-        side = maybe_broadcast(vocab.filter(F.col("feature") == f).select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}")))
-        out = out.join(side, out[f] == side[f"_v_{f}"], "left").withColumn(f, F.coalesce(F.col(f"_c_{f}"), F.lit(config.UNSEEN_CODE))).drop(f"_v_{f}", f"_c_{f}")
-    return out
-
-
 def decode(df: DataFrame, vocab: Vocabulary, features: tuple[str, ...] = config.CATEGORY_FEATURES) -> DataFrame:
     """Replace each code column by its text; -1 shows as '-1'."""
     return df.withColumns({f: vocab.value_of(f, F.col(f)) for f in features})
 
 
-def any_unseen(features: tuple[str, ...] = config.CATEGORY_FEATURES) -> Column:
-    """True when any (already encoded) category code is -1."""
-    cond = F.lit(False)
-    for f in features:
-        cond = cond | (F.col(f) == config.UNSEEN_CODE)
-    return cond
-
-
 def unseen_counts(df: DataFrame, vocab: Vocabulary, features: tuple[str, ...] = config.CATEGORY_FEATURES) -> DataFrame:
     """Per feature and raw value the vocabulary does not list (null included): rows carrying it."""
     structs = [

@@ -6,10 +6,8 @@ value_long). A row goes left when its feature value is at most the threshold.
 Boosting leaves hold additive class margins whose sum goes through a softmax;
 forest leaves hold class probabilities that are averaged over trees.
 
-A model is small and fixed once trained, so it is collected (with a size
-check) and applied to the rows inside one projection: as native CASE
-expressions for small ensembles, or as an Arrow-batched numpy kernel for large
-ones. Either way scoring is a narrow stage with no shuffle.
+A model is small and fixed once trained, so it is collected and applied to the rows
+by an Arrow-batched numpy kernel. Scoring is a narrow stage with no shuffle.
 """
 
 from __future__ import annotations
@@ -24,12 +22,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stayflow import config
 
-# Node count above which the numpy kernel replaces generated expressions (measured:
-# the kernel is faster than large generated CASE trees, which defeat codegen).
-EXPRESSION_NODE_LIMIT = 256
-# Largest model accepted for scoring (nodes over all trees).
-MODEL_NODE_LIMIT = 5_000_000
-
 VALUE_COLUMNS = ("value_short", "value_medium", "value_long")
 
 
@@ -62,7 +54,7 @@ def kind_of(model_name: str) -> str:
 
 
 def from_rows(rows, kind: str, features: tuple[str, ...] = config.FEATURES) -> TreeEnsemble:
-    """Build a :class:`TreeEnsemble` from node rows (any order)."""
+    """Build a :class:`TreeEnsemble` from node rows (any order); a node whose split is incomplete is a leaf."""
     rows = sorted(rows, key=lambda r: (int(r["tree"]), int(r["node"])))
     fidx = {f: i for i, f in enumerate(features)}
     pos = {(int(r["tree"]), int(r["node"])): i for i, r in enumerate(rows)}
@@ -79,7 +71,7 @@ def from_rows(rows, kind: str, features: tuple[str, ...] = config.FEATURES) -> T
         if int(r["node"]) == 0:
             roots.append(i)
         cover[i] = float(r["cover"] or 0.0)
-        if r["feature"] is not None and r["left_child"] is not None:
+        if all(r[c] is not None for c in ("feature", "threshold", "left_child", "right_child")):
             feature_index[i] = fidx[r["feature"]]
             threshold[i] = float(r["threshold"])
             left[i] = pos[(t, int(r["left_child"]))]
@@ -98,11 +90,8 @@ def from_rows(rows, kind: str, features: tuple[str, ...] = config.FEATURES) -> T
 
 
 def load_ensemble(nodes: DataFrame, model_name: str, features: tuple[str, ...] = config.FEATURES) -> TreeEnsemble:
-    """Collect one model of a node table (size-checked) into a :class:`TreeEnsemble`."""
-    part = nodes.filter(F.col("model") == model_name)
-    rows = [r.asDict() for r in part.limit(MODEL_NODE_LIMIT + 1).collect()]
-    if len(rows) > MODEL_NODE_LIMIT:
-        raise ValueError(f"model {model_name} has more than {MODEL_NODE_LIMIT} nodes")
+    """Collect one model of a node table into a :class:`TreeEnsemble`."""
+    rows = [r.asDict() for r in nodes.filter(F.col("model") == model_name).collect()]
     if not rows:
         raise ValueError(f"no nodes for model {model_name}")
     return from_rows(rows, kind_of(model_name), features)
@@ -137,54 +126,6 @@ def probabilities(model: TreeEnsemble, raw: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-# ---------------------------------------------------------------- expressions
-
-def _tree_leaf_expr(model: TreeEnsemble, root: int, cols: list[Column]) -> Column:
-    def rec(i: int) -> Column:
-        f = model.feature_index[i]
-        if f < 0:
-            return F.lit(int(i))
-        return F.when(cols[f] <= F.lit(float(model.threshold[i])), rec(int(model.left[i]))).otherwise(rec(int(model.right[i])))
-
-    return rec(int(root))
-
-
-def raw_columns(model: TreeEnsemble, cols: list[Column]) -> list[Column]:
-    """Three class raw outputs as native expressions (one leaf lookup per tree)."""
-    sums = [None, None, None]
-    for root in model.roots:
-        leaf = _tree_leaf_expr(model, int(root), cols)
-        # node rows of this tree are contiguous from root
-        lo = int(root)
-        hi = lo
-        stack = [lo]
-        while stack:
-            i = stack.pop()
-            hi = max(hi, i)
-            for ch in (model.left[i], model.right[i]):
-                if ch >= 0:
-                    stack.append(int(ch))
-        for c in range(3):
-            vals = model.values[lo:hi + 1, c]
-            if not np.any(vals):
-                continue
-            term = F.element_at(F.array(*[F.lit(float(v)) for v in vals]), leaf - lo + 1)
-            sums[c] = term if sums[c] is None else sums[c] + term
-    out = [s if s is not None else F.lit(0.0) for s in sums]
-    if model.kind == "forest":
-        out = [s / float(model.n_trees) for s in out]
-    return out
-
-
-def probability_columns(model: TreeEnsemble, raw: list[Column]) -> list[Column]:
-    if model.kind == "forest":
-        return raw
-    mx = F.greatest(*raw)
-    ex = [F.exp(r - mx) for r in raw]
-    total = ex[0] + ex[1] + ex[2]
-    return [e / total for e in ex]
-
-
 def predicted_class(p0: Column, p1: Column, p2: Column) -> Column:
     """Most probable class, lowest class on ties."""
     return F.when((p0 >= p1) & (p0 >= p2), F.lit(0)).when(p1 >= p2, F.lit(1)).otherwise(F.lit(2))
@@ -209,29 +150,6 @@ def _kernel_udf(spark, model: TreeEnsemble):
 def with_probabilities(df: DataFrame, model: TreeEnsemble, features: tuple[str, ...] = config.FEATURES) -> DataFrame:
     """Append prob_short, prob_medium, prob_long and predicted for numeric feature columns."""
     cols = [F.col(f).cast("double") for f in features]
-    if model.n_nodes <= EXPRESSION_NODE_LIMIT:
-        probs = probability_columns(model, raw_columns(model, cols))
-        out = df.withColumns({"prob_short": probs[0], "prob_medium": probs[1], "prob_long": probs[2]})
-    else:
-        udf = _kernel_udf(df.sparkSession, model)
-        packed = F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)])
-        out = df.withColumn("_p", udf(packed)).select("*", "_p.*").drop("_p")
+    packed = F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)])
+    out = df.withColumn("_p", _kernel_udf(df.sparkSession, model)(packed)).select("*", "_p.*").drop("_p")
     return out.withColumn("predicted", predicted_class(F.col("prob_short"), F.col("prob_medium"), F.col("prob_long")))
-
-
-def to_node_rows(model_name: str, trees: list[dict]) -> list[tuple]:
-    """Node-table rows from trained trees given as dicts of parallel lists."""
-    out = []
-    for t, tree in enumerate(trees):
-        for i in range(len(tree["feature"])):
-            leaf = tree["feature"][i] is None
-            vals = tree["value"][i] if leaf else (None, None, None)
-            out.append((
-                model_name, t, i, tree["feature"][i],
-                None if leaf else float(tree["threshold"][i]),
-                None if leaf else int(tree["left"][i]),
-                None if leaf else int(tree["right"][i]),
-                float(tree["cover"][i]),
-                *[None if v is None else float(v) for v in vals],
-            ))
-    return out

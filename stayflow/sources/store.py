@@ -39,6 +39,12 @@ def list_versions(spark: SparkSession, base: str) -> list[str]:
     return sorted(done)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a version written in several parts as complete."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -1,14 +1,15 @@
 """Declared schemas of the input tables and their readers.
 
-Schemas are declared, never inferred, so a renamed or missing column fails
-loudly at read time instead of silently producing nulls.
+A file's own columns are checked against the declared ones, so a renamed or missing
+column fails at read time instead of silently producing nulls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
-
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -96,6 +97,8 @@ HOLDOUT_SCORES = StructType(
     ]
 )
 
+WHOLE_FILES = StructType([StructField("file_name", StringType()), StructField("content", BinaryType())])
+
 CLEAN_VISITS = StructType(
     [
         StructField("rm", StringType()),
@@ -122,17 +125,20 @@ SCHEMAS = {
     "ensemble_nodes": ENSEMBLE_NODES,
     "icd_chapters": ICD_CHAPTERS,
     "holdout_scores": HOLDOUT_SCORES,
+    "register_files": WHOLE_FILES,
+    "upload_files": WHOLE_FILES,
 }
 
 
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Table ``name`` of folder ``root``, with the declared columns and types; raises naming any column it lacks."""
+    stored = spark.read.parquet(table_path(root, name))
+    require_columns(stored, SCHEMAS[name].fieldNames())
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
 
 
 def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str]) -> None:
