@@ -80,8 +80,8 @@ def has_required(cols: tuple[str, ...] = config.REQUIRED_CATEGORIES) -> Column:
     return cond
 
 
-def derive_visit(kept: DataFrame) -> DataFrame:
-    """Project a kept line (with times, los and parsed age) to the clean visit columns."""
+def derive_visit(kept: DataFrame, *also: Column) -> DataFrame:
+    """Project a kept line (with times, los and parsed age) to the clean visit columns, and ``also`` those given."""
     return kept.select(
         F.col("rm"),
         F.col("no_registrasi"),
@@ -97,6 +97,7 @@ def derive_visit(kept: DataFrame) -> DataFrame:
         weekday_name("tgl_masuk").alias("hari_masuk"),
         F.col("los"),
         stay_class("los").alias("los_kategori"),
+        *also,
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from stayflow import config
 from stayflow.functions import class_label, month_period, period_label
-from stayflow.operators.common import maybe_broadcast
 
 
 def with_period(clean: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def describe_chapters(codes: DataFrame, chapters: DataFrame, code_col: str = "ko
 
     distinct = codes.select(strip_text(code_col).alias(code_col)).distinct()
     with_ch = distinct.withColumn("chapter", code_chapter(code_col))
-    lookup = maybe_broadcast(chapters.select(F.col("chapter").alias("_ch"), "description"))
+    lookup = chapters.select(F.col("chapter").alias("_ch"), "description")
     return with_ch.join(lookup, with_ch["chapter"] == lookup["_ch"], "left").select(
         code_col, "chapter", F.when(F.col("chapter").isNotNull(), F.coalesce("description", "chapter")).alias("description")
     )

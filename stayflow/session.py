@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.stayflow.workDir"
 
@@ -27,19 +27,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: ``spark.stayflow.workDir`` or beside the checkpoints."""
+    """Folder for tables the jobs write: ``spark.stayflow.workDir``, or ``stayflow-tables`` in ``spark.checkpoint.dir``.
+
+    Both are the same for every application with these settings, so later ones find the tables. Only a
+    session with neither (a local run) gets a folder of its own.
+    """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return os.path.join(checkpoint_dir(spark).rstrip("/"), "stayflow-tables")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return os.path.join(shared.rstrip("/"), "stayflow-tables")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under :func:`work_dir` for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -46,10 +46,8 @@ def changes_from_first(first: DataFrame, seq: int | None = None) -> DataFrame:
     flat = first.select("no_registrasi", "first.*")
     aged = flat.withColumn("age", parse_age("usia_raw", stripped=True))
     deleted = ~(cleaning.has_required() & F.col("age").isNotNull())
-    clean = cleaning.derive_visit(aged.withColumn("_deleted", deleted))
-    flags = aged.select("no_registrasi", deleted.alias("deleted"))
     stamp = F.lit(seq if seq is not None else time.time_ns()).cast("long")
-    return clean.join(flags, "no_registrasi").withColumn("seq", stamp)
+    return cleaning.derive_visit(aged, deleted.alias("deleted"), stamp.alias("seq"))
 
 
 def current_clean(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -113,7 +111,8 @@ def stream_clean_admissions(spark: SparkSession, source_dir: str, state_dir: str
     firsts = first_line_per_visit(surviving_lines(lines))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes_from_first(batch, seq=time.time_ns()).write.mode("append").parquet(f"{state_dir}/clean_changes")
+        # batch numbers keep rising over restarts, whatever the clock of the machine that runs the driver
+        changes_from_first(batch, seq=batch_id).write.mode("append").parquet(f"{state_dir}/clean_changes")
 
     query = (
         firsts.writeStream.outputMode("update").foreachBatch(upsert)

@@ -76,21 +76,36 @@ def fixed(spark, sf0001):
 
 
 @pytest.mark.parametrize("model_name", ["boosting", "forest"])
-def test_expression_and_kernel_agree(spark, fixed, model_name, monkeypatch):
+def test_scores_equal_a_walk_through_the_nodes(spark, fixed, model_name):
     nodes, vocab, req = fixed
-    model = trees.load_ensemble(nodes, model_name)
-    out = {}
-    for limit in (10**9, 0):
-        monkeypatch.setattr(trees, "EXPRESSION_NODE_LIMIT", limit)
-        rows = scoring.score(req, vocab, model).collect()
-        out[limit] = {r.request_id: (r.prob_short, r.prob_medium, r.prob_long, r.predicted) for r in rows}
-    for k, a in out[0].items():
-        b = out[10**9][k]
-        assert max(abs(x - y) for x, y in zip(a[:3], b[:3])) < 1e-12
-        # the fixed forest stores leaf probabilities rounded to about 1e-7, and the
-        # forest output is their plain mean, so its sum is 1 only to that precision
-        assert abs(sum(a[:3]) - 1.0) < (1e-9 if model_name == "boosting" else 1e-6)
-        assert a[3] == int(np.argmax(a[:3]))
+    table = {(r.tree, r.node): r for r in nodes.collect() if r.model == model_name}
+    trees_of = sorted({t for t, _ in table})
+    prepared = scoring.score(req, vocab, trees.load_ensemble(nodes, model_name)).limit(300)
+    for row in prepared.collect():
+        inputs = {"usia": row.age} | {f: row[f"_code_{f}"] for f in config.CATEGORY_FEATURES}
+        sums = np.zeros(3)
+        for t in trees_of:
+            node = table[t, 0]
+            while node.feature is not None:
+                node = table[t, node.left_child if inputs[node.feature] <= node.threshold else node.right_child]
+            sums += [node.value_short, node.value_medium, node.value_long]
+        want = sums / len(trees_of) if model_name == "forest" else np.exp(sums) / np.exp(sums).sum()
+        got = (row.prob_short, row.prob_medium, row.prob_long)
+        assert np.allclose(got, want, atol=1e-12) and row.predicted == int(np.argmax(got))
+
+
+def test_large_vocabulary(spark):
+    values = [(f"v{i:05d}",) for i in range(25_000)]
+    df = spark.createDataFrame(values, "ruang_perawatan string")
+    vocab = encoding.Vocabulary.from_frame(encoding.fit_vocabulary(df, ("ruang_perawatan",)))
+    coded = encoding.encode(df.limit(50), vocab, ("ruang_perawatan",))
+    assert [tuple(r) for r in encoding.decode(coded, vocab, ("ruang_perawatan",)).collect()] == values[:50]
+
+
+def test_missing_column_is_named(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "scoring_requests").drop("ruang_perawatan").write.parquet(f"{tmp_path}/scoring_requests.parquet")
+    with pytest.raises(ValueError, match="ruang_perawatan"):
+        read_table(spark, str(tmp_path), "scoring_requests")
 
 
 def test_shap_additivity_on_fixed_models(spark, fixed):
