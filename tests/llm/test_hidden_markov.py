@@ -61,5 +61,5 @@ def test_null_empty_and_repeated_texts(make_docs):
     assert rows[0].n_tokens == rows[1].n_tokens == 1 and rows[0].score == pytest.approx(rows[1].score)
     assert rows[2].score == pytest.approx(rows[3].score) and rows[4].n_tokens == 3001
     untrained = score_texts(docs.withColumn("training", F.lit(False))).collect()
-    assert len(untrained) == 5 and all(r.base_score == 0 and r.train_tokens == 0 for r in untrained)
+    assert len(untrained) == 5 and all(abs(r.base_score) < 1e-9 and r.train_tokens == 0 for r in untrained)
     assert score_texts(docs.limit(0)).count() == 0
