@@ -12,7 +12,6 @@ meets all documents where they lie, without a shuffle.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,20 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stayflow.llm.common import read_table
+from stayflow.llm.shingles import WORD, running_hashes
 
-WORD = re.compile(r"\w+")
 PAIRS = "coverage double, tiles array<struct<doc_start:int,item_start:int,words:int>>"
 TEXTS_AT_ONCE = 500
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def running_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hashes of all runs of ``length`` word numbers, modulo 2**64."""
-    runs = max(0, len(words) - length + 1)
-    out = np.zeros(runs, np.uint64)
-    for i in range(length):
-        out = out * BASE + words[i : i + runs].astype(np.uint64) + np.uint64(1)
-    return out
 
 
 def tile(doc: list[int], item: list[int], least: int) -> list[tuple[int, int, int]]:
