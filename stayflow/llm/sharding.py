@@ -7,6 +7,9 @@ row counts differ by one at most; a larger factor moves fewer documents when sha
 
 The ring has a fixed number of cells. Only the row count of each cell reaches the driver, which
 fills the shards cell by cell; the rows find their shard by their rank within the cell.
+
+Documents for training keep the order of the mixed stream inside their shard, so that every shard
+read from the start shows the sources in their target proportions.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.common import free_name, read_table
+from stayflow.llm.source_mixing import mix_sources
 
 RING_BITS = 16
+STRETCH_SLOTS = 128
 SEGMENTS = "cell int, first long, last long, shard int, shift long"
 
 
@@ -73,11 +78,13 @@ def fill_ring(counts: dict[int, int], shards: int, nodes: int, load_factor: floa
     return out
 
 
-def assign_shards(docs: DataFrame, key: Column, shards: int = 24, nodes: int = 128, load_factor: float = 1.0) -> DataFrame:
+def assign_shards(docs: DataFrame, key: Column, shards: int = 24, nodes: int = 128, load_factor: float = 1.0,
+                  ties: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, gapless from 0 within each shard.
 
     Existing columns of these two names are replaced. Rows with equal or null keys share one place
-    on the ring and are ordered arbitrarily there; each still gets a slot of its own. An empty table gives an empty result.
+    on the ring and are ordered by the columns ``ties`` there, or else arbitrarily; each still gets a slot of its own.
+    An empty table gives an empty result.
     """
     docs = docs.drop("shard", "slot")
     point, cell, rank = (free_name(docs, c) for c in ("ring_point", "ring_cell", "ring_rank"))
@@ -91,7 +98,7 @@ def assign_shards(docs: DataFrame, key: Column, shards: int = 24, nodes: int = 1
     table = docs.sparkSession.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names))
 
     ranked = docs.withColumns({point: place, cell: cell_of})
-    ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(cell).orderBy(point)) - 1)
+    ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(cell).orderBy(point, *ties)) - 1)
     r, s = ranked.alias("r"), F.broadcast(table).alias("s")
     here = (F.col(f"r.{cell}") == F.col("s.cell")) & F.col(f"r.{rank}").between(F.col("s.first"), F.col("s.last"))
     slot = (F.col(f"r.{rank}") + F.col("s.shift")).alias("slot")
@@ -109,5 +116,16 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the shard that each belongs to and its slot there."""
-    return assign_shards(docs, F.col("doc_id"))
+    """The documents with the shard that each belongs to and its slot there, in the order of the mixed stream.
+
+    Slots are counted by stretches of the stream, so that no shard has to be sorted as a whole.
+    """
+    docs = docs.drop("shard", "slot")
+    rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    placed = assign_shards(mix_sources(rows), F.col("doc_id"), ties=("mix_slot", "mix_place")).drop("slot")
+    placed = placed.withColumn("stretch", F.floor(F.col("mix_slot") / STRETCH_SLOTS))
+    sizes = placed.groupBy("shard", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("mix_slot", "mix_place")) - 1
+    numbered = placed.withColumn("nth", within).join(sizes.select("shard", "stretch", before.alias("before")), ["shard", "stretch"])
+    return numbered.select("document.*", "shard", (F.col("before") + F.col("nth")).alias("slot"))
