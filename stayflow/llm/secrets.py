@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,7 +34,7 @@ IDENTIFIER = re.compile(r"""\b(?:client_?id|user(?:name)?|account|login)["']?\x2
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 BASE_KINDS = ("assign", "access", "hex")
 # What each weak kind is part of a credential with.
-COMPLEMENTS = {"opaque": ("access", "identifier"), "short": ("identifier", "endpoint"), "identifier": ("assign", "short", "opaque"),
+COMPLEMENTS = {"opaque": ("access", "identifier", "endpoint"), "short": ("identifier", "endpoint"), "identifier": ("assign", "short", "opaque"),
                "endpoint": ("assign", "short", "opaque")}
 KINDS = (*BASE_KINDS, *COMPLEMENTS)
 
@@ -72,16 +72,33 @@ def parts(text: str) -> tuple[list[Span], list[Span]]:
 def link_parts(strong: list[Span], weak: list[Span], scope: int) -> list[Span]:
     """The weak parts with a complementary part at most ``scope`` code points away, before or after.
 
-    A weak part that overlaps a strong find adds nothing and is left out.
+    A weak part that overlaps a strong find adds nothing and is left out. No part complements one that it
+    overlaps, and a random-looking piece of an address is a path rather than the secret to an endpoint.
     """
     places: dict[str, list[Span]] = {}
     for span in sorted({*strong, *weak}, key=lambda s: (s.start, s.end)):
         places.setdefault(span.kind, []).append(span)
 
+    def beside(span: Span, others: list[Span]) -> tuple[int, int]:
+        """How many end before the span, and the number of the first that starts after it."""
+        return bisect_right(others, span.start, key=lambda s: s.end), bisect_left(others, span.end, key=lambda s: s.start)
+
+    def apart(span: Span, others: list[Span]) -> bool:
+        before, after = beside(span, others)
+        return before == after
+
+    endpoints = places.get("endpoint", [])
+    secrets = [s for s in places.get("opaque", []) if apart(s, endpoints)]
+
     def near(span: Span, kind: str) -> bool:
         others = places.get(kind, [])
-        at = bisect_left(others, span.start, key=lambda s: s.start)
-        return any(o.start - span.end <= scope and span.start - o.end <= scope for o in others[max(0, at - 1) : at + 1])
+        if {span.kind, kind} == {"opaque", "endpoint"}:
+            if kind == "endpoint" and not apart(span, endpoints):
+                return False
+            others = secrets if kind == "opaque" else endpoints
+        before, after = beside(span, others)
+        return (before > 0 and span.start - others[before - 1].end <= scope) or (
+            after < len(others) and others[after].start - span.end <= scope)
 
     taken = [s for kind in BASE_KINDS for s in places.get(kind, [])]
     taken.sort(key=lambda s: s.start)

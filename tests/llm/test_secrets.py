@@ -31,6 +31,17 @@ def test_weak_parts_need_a_complement_in_their_scope(make_docs):
     assert found.strong == "" and found.n_linked == 3
 
 
+def test_secrets_beside_endpoints_and_ordinary_addresses(make_docs):
+    address = "postgres://db.internal:5432/app"
+    page = "https://example.com/news/2024/why-Quick-brown-foxes-jump-over-7-lazy-dogs"
+    beside, before, one, two, own = scan(make_docs, f"{address} {OPAQUE}", f"{OPAQUE} {address}", page, f"{page} and {page}x", f"user={OPAQUE}")
+    assert beside.spans == f"endpoint:0:{len(address)},opaque:{len(address) + 1}:{len(address) + 1 + len(OPAQUE)}"
+    assert before.n_linked == 2
+    assert one.spans == two.spans == own.spans == ""
+    key, _ = scan(make_docs, f"{KEY} https://example.com/{OPAQUE}", "")
+    assert "opaque" in key.spans and "endpoint" not in key.spans
+
+
 def test_null_empty_and_long_texts(make_docs):
     null, empty, long = scan(make_docs, None, "", "secret=abcdefgh " * 20_000)
     assert null == empty and null.spans == "" and null.n_assign == 0
