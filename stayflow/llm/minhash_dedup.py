@@ -116,9 +116,10 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def link_texts(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Rows ``doc_id, text_key`` of all texts with words, and ``text_key, component`` of those with near duplicates."""
-    signed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    signed = stored(signed.select("doc_id", "text_key", text_bands("text").alias("bands")).where("bands is not null"), "signatures")
+    """Rows ``doc_id, text_key, worded`` of all texts, and ``text_key, component`` of those with near duplicates."""
+    keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    keyed = stored(keyed.select("doc_id", "text_key", text_bands("text").alias("bands")), "signatures")
+    signed = keyed.where("bands is not null")
     buckets = signed.groupBy("text_key").agg(F.first("bands").alias("bands")).select("text_key", F.posexplode("bands").alias("band", "bucket"))
     crowded = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(buckets.join(crowded, ["band", "bucket"]), "bucket-members")
@@ -136,7 +137,7 @@ def link_texts(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, Data
     known = stored(members.join(found, "text_key", "left").withColumn("component", F.coalesce("component", "text_key")), "bucket-members")
     more = _blocks(known).join(bags, "text_key").groupBy("band", "bucket", "first", "second").applyInPandas(
         lambda frame: compare_block(frame, threshold), "a binary, b binary")
-    return signed.select("doc_id", "text_key"), connected_components(links.unionByName(more)).withColumnRenamed("node", "text_key")
+    return keyed.select("doc_id", "text_key", F.col("bands").isNotNull().alias("worded")), connected_components(links.unionByName(more)).withColumnRenamed("node", "text_key")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -176,6 +177,15 @@ def compare_block(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def all_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, text_key, class_id`` for every row, as in :func:`near_duplicate_classes`; no class where a text has no words."""
+    keyed, components = link_texts(docs.select("doc_id", "text"), threshold)
+    worded = keyed.where("worded").join(components, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    smallest = stored(worded.groupBy("component").agg(F.min("doc_id").alias("class_id")), "classes")
+    classed = worded.join(smallest, "component").select("doc_id", "text_key", "class_id")
+    return classed.unionByName(keyed.where("not worded").select("doc_id", "text_key"), allowMissingColumns=True)
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, text_key, class_id``: the smallest id among the near duplicates of each row with words.
 
@@ -184,10 +194,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     shorter texts count as one shingle. Texts that are null or without words belong to no class and are
     left out. Repeated rows are repeated here; an empty table gives an empty result.
     """
-    keyed, components = link_texts(docs.select("doc_id", "text"), threshold)
-    classed = keyed.join(components, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-    smallest = stored(classed.groupBy("component").agg(F.min("doc_id").alias("class_id")), "classes")
-    return classed.join(smallest, "component").select("doc_id", "text_key", "class_id")
+    return all_classes(docs, threshold).where("class_id is not null")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -212,9 +219,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, and whether it is the one to keep."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    classes = near_duplicate_classes(docs).select("doc_id", "class_id")
-    alone = docs.where(~F.coalesce(F.col("text").rlike(r"[\p{L}\p{M}\p{N}_]"), F.lit(False)))
-    found = classes.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id")))
+    found = all_classes(docs).select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 

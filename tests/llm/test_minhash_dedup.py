@@ -56,3 +56,9 @@ def test_odd_rows(make_docs, words):
     kept = drop_near_duplicates(docs.union(docs.where("doc_id = 0")))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 5]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_document_has_a_row(spark, make_docs, tmp_path):
+    make_docs(["\u2764\ufe0f", "\u0301", "!?", None, "", "\u2764\ufe0f", "two words", "Two words"]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.class_id, r.kept) for r in rows) == [(i, i, True) for i in range(7)] + [(7, 6, False)]
