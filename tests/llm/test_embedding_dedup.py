@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from stayflow.llm import embedding_dedup
 from stayflow.llm.embedding_dedup import link_vectors
 
 
@@ -27,3 +28,18 @@ def test_odd_vectors_have_no_links(spark):
     found = {r.id: (r.n_links, r.component_id) for r in link_vectors(frame).collect()}
     assert found == {0: (1, 0), 1: (1, 0)} | {i: (0, i) for i in range(2, 10)}
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_large_groups_and_every_length_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_NUMBERS", 16_000)
+    random = np.random.default_rng(3)
+    group = random.standard_normal(32) + 0.15 * random.standard_normal((3000, 32))
+    other = random.standard_normal(8) + 0.05 * random.standard_normal((40, 8))
+    rows = [*group.tolist(), *other.tolist(), *random.standard_normal((500, 32)).tolist()]
+    found = {r.id: r for r in link_vectors(spark.createDataFrame(list(enumerate(rows)), "id long, vector array<double>"), leaf_rows=50).collect()}
+    for first, vectors in ((0, group), (3000, other)):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        links = np.array([found[first + i].n_links for i in range(len(vectors))])
+        assert true.mean() > 0.5 * len(vectors) and (links <= true).all() and links.sum() > 0.99 * true.sum()
+        assert {found[first + i].component_id for i in np.flatnonzero(true)} == {first}
