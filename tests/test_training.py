@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from stayflow import config
-from stayflow.operators import learners, scoring
+from stayflow.operators import learners, scoring, training
 from stayflow.plans import training_jobs
 from stayflow.session import work_dir
 from stayflow.sources import bundle
@@ -40,6 +40,14 @@ def test_boosting_learns_the_classes(cells):
     assert np.mean(learners.predict(learners.boosting_margin(trees, bins)) == y) > 0.85
 
 
+def test_samples_hold_whole_patients_and_part_of_the_unknown_ones(spark):
+    patient = f"if(id < 2000, '{training.UNKNOWN_PATIENT}', cast(id div 4 as string)) as {config.PATIENT_KEY}"
+    visits = spark.range(20_000).selectExpr("id as no_registrasi", patient)
+    sizes = {r[0]: r["count"] for r in training.sampled(visits, 5000, 42).groupBy(config.PATIENT_KEY).count().collect()}
+    assert 400 < sizes.pop(training.UNKNOWN_PATIENT) < 600
+    assert set(sizes.values()) == {4} and 4000 < 4 * len(sizes) < 5000
+
+
 def test_tuning_comparison_and_stored_bundle(spark, sf0001, monkeypatch):
     monkeypatch.setattr(config, "BOOSTING_GRID", {"rounds": (5, 10), "max_depth": (3,), "learning_rate": (0.1, 0.3)})
     monkeypatch.setattr(config, "FOREST_GRID", {"trees": (5, 10), "max_depth": (None, 10), "min_split": (2,)})
