@@ -25,6 +25,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,25 +36,42 @@ from stayflow.llm.common import read_table, stored
 from stayflow.session import fresh_path
 
 BLOCK = 1024
+PACKED_AT_ONCE = 64 * BLOCK  # few enough for the processor's cache
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 0, 0, 60])
 ESCAPE = 15
 HOLDS = np.where(WIDTHS > 0, 60 // np.maximum(WIDTHS, 1), 1)
 FILE_IDS = 1 << 22
 KNOWN_WORDS = 1 << 19
+MARKS = ".,;:!?"
+DOCUMENTS = 1000
 FILES = "part int, nth int, path string, documents long, ids long"
+FILE_LIST = pa.schema([("part", pa.int32()), ("nth", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())])
+FILES_A_TASK = 8
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that hold ``ids`` (below 2 ** 60), and the number of the first word of each block."""
-    ids = ids.astype(np.uint64)
+    packed, blocks, done = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for i in range(0, len(ids), PACKED_AT_ONCE):
+        words, firsts = _pack_blocks(ids[i : i + PACKED_AT_ONCE].astype(np.uint64))
+        packed.append(words)
+        blocks.append(firsts + done)
+        done += len(words)
+    return np.concatenate(packed), np.concatenate(blocks)
+
+
+def _pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
-    here = np.arange(n)
+    here = np.arange(n, dtype=np.int32)
     left = np.minimum(n - here, BLOCK - here % BLOCK)
-    selector = np.full(n, ESCAPE)
+    selector, takes = np.full(n, ESCAPE, np.int8), np.ones(n, np.int32)
     for s in range(ESCAPE - 3, -1, -1):  # the widest first, as denser selectors take precedence
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(WIDTHS[s]) > 0)])
-        selector[wide[here + np.minimum(HOLDS[s], left)] == wide[here]] = s
-    takes = np.minimum(HOLDS[selector], left)
+        wide = np.zeros(n + 1, np.int32)
+        np.cumsum(ids >= np.uint64(1 << int(WIDTHS[s])), out=wide[1:])
+        held = np.minimum(HOLDS[s], left)
+        fits = wide[here + held] == wide[:n]
+        selector[fits] = s
+        takes[fits] = held[fits]
 
     # all blocks advance together by one word at a time
     at, firsts = np.arange(0, n, BLOCK), []
@@ -60,10 +79,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts.append(at)
         at = at + takes[at]
         at = at[(at < n) & (at % BLOCK > 0)]
-    first = np.sort(np.concatenate(firsts)) if firsts else here
+    first = np.sort(np.concatenate(firsts))
     word = np.repeat(np.arange(len(first)), takes[first])
     shift = 4 + (here - first[word]) * WIDTHS[selector[first]][word]
-    packed = np.bitwise_or.reduceat(ids << shift.astype(np.uint64), first) if n else ids
+    packed = np.bitwise_or.reduceat(ids << shift.astype(np.uint64), first)
     return packed | selector[first].astype(np.uint64), np.searchsorted(first, np.arange(0, n, BLOCK))
 
 
@@ -82,7 +101,10 @@ def unpack(words: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that each word can be encoded once and remembered."""
+    """Encodes texts with a tokenizer that drops white space, so that each word can be encoded once and remembered.
+
+    It must also part words from punctuation, as a word with a comma or full stop is put together from both.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -90,18 +112,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, of = np.array(found.ids, np.uint32), np.array(found.word_ids, np.int64)
-            bounds = np.searchsorted(of, np.arange(len(new) + 1))
-            data = ids.tobytes()
-            self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(new, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+    def _learn(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        stems = [w.rstrip(MARKS) for w in new]
+        marked = {w: (s, w[len(s):]) for w, s in zip(new, stems, strict=True) if len(s) < len(w) and s[-1:].isalpha()}
+        parts = {p for pair in marked.values() for p in pair if p not in self.known}
+        plain = list(parts.union(w for w in new if w not in marked))
+        found = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
+        data = np.array(found.ids, np.uint32).tobytes()
+        bounds = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(plain) + 1))).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(plain, bounds[:-1], bounds[1:], strict=True))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in marked.items())
+
+    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and their number for each text; null counts as empty."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        self._learn(distinct)
+        coded = [self.known[w] for w in distinct]
+        size = np.array([len(c) // 4 for c in coded], np.int64)
+        start = np.cumsum(size) - size
+        word = words.indices.to_numpy()
+        end = np.concatenate([[0], np.cumsum(size[word])])
+        ids = np.frombuffer(b"".join(coded), np.uint32)[np.repeat(start[word] - end[:-1], size[word]) + np.arange(end[-1])]
+        return ids, np.diff(end[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])])
 
 
 @lru_cache(maxsize=1)
@@ -117,42 +154,45 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_ids: int = FILE_IDS) -> DataFrame:
     """Writes the ids of all texts, each followed by ``end_id``, to files in ``folder``; returns the list of files.
 
-    ``tokenizer`` is the path of a tokenizer file that drops white space. A null text counts as empty. Documents are
+    ``tokenizer`` is the path of a tokenizer file (see :class:`WordEncoder`). A null text counts as empty. Documents are
     ordered by ``doc_id``, those without one first, and by text where ids are equal; other columns are ignored. A file is closed
-    once it has ``file_ids`` ids. A task that is repeated writes files of other names, and only those of the
+    once it has ``file_ids`` ids, at the end of a thousand documents. A task that is repeated writes files of other names, and only those of the
     attempt that succeeded are listed. An empty table gives no files.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         storage, base = _file_system(folder)
         storage.create_dir(base)
-        names, texts, size, nth = [], [], 0, 0
 
-        def close() -> pd.DataFrame:
-            path = f"{base}/{part:06d}-{nth:06d}-{uuid.uuid4().hex[:8]}.npz"
-            words, blocks = pack(np.concatenate(texts))
-            named = np.array([n is not None for n in names])
+        def save(nth: int, pieces: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+            arrays = {name: np.concatenate([p[name] for p in pieces]) for name in pieces[0]}
+            ids = arrays.pop("ids")
+            words, blocks = pack(ids)
             content = io.BytesIO()
-            np.savez(content, words=words, blocks=blocks, lengths=np.array([len(t) for t in texts]), named=named,
-                     names=np.array([n or 0 for n in names], np.int64))
+            np.savez(content, words=words, blocks=blocks, **arrays)
+            path = f"{base}/{part:06d}-{nth:06d}-{uuid.uuid4().hex[:8]}.npz"
             with storage.open_output_stream(path) as out:
                 out.write(content.getbuffer())
-            return pd.DataFrame([(part, nth, path, len(texts), size)], columns=["part", "nth", "path", "documents", "ids"])
+            row = {"part": part, "nth": nth, "path": path, "documents": len(arrays["names"]), "ids": len(ids)}
+            return pa.RecordBatch.from_pylist([row], FILE_LIST)
 
+        pieces, size, nth = [], 0, 0
         for batch in batches:
-            for name, text in zip(batch["doc_id"].array, batch["text"], strict=True):
-                ids = np.append(encode(text), np.uint32(end_id))
-                names.append(None if pd.isna(name) else int(name))
-                texts.append(ids)
+            for some in (batch.slice(i, DOCUMENTS) for i in range(0, len(batch), DOCUMENTS)):
+                ids, lengths = encode(some["text"])
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                pieces.append({"ids": ids, "lengths": lengths + 1, "names": some["doc_id"].fill_null(0).to_numpy(),
+                               "named": some["doc_id"].is_valid().to_numpy(zero_copy_only=False)})
                 size += len(ids)
                 if size >= file_ids:
-                    yield close()
-                    names, texts, size, nth = [], [], 0, nth + 1
-        if texts:
-            yield close()
+                    yield save(nth, pieces)
+                    pieces, size, nth = [], 0, nth + 1
+        if pieces:
+            yield save(nth, pieces)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return stored(ordered.mapInPandas(write, FILES), "token-files")
+    # only ids decide the ranges, since a sample of what decides them goes to the driver
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return stored(ordered.mapInArrow(write, FILES), "token-files")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -181,8 +221,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     yield pd.DataFrame({"doc_id": names[span], "start": first + starts[span],
                                         "ids": [data[4 * a : 4 * b] for a, b in zip(starts[span], ends[span], strict=True)]})
 
-    files_apart = placed.select("path", (F.col("before") + F.col("within")).alias("first")).repartition("path")
-    return files_apart.mapInPandas(read, "doc_id long, start long, ids binary")
+    tasks = -(-files.count() // FILES_A_TASK) or 1
+    return placed.select("path", (F.col("before") + F.col("within")).alias("first")).repartition(tasks, "path").mapInPandas(read, "doc_id long, start long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:

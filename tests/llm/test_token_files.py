@@ -40,14 +40,15 @@ def expected(rows, end_id):
 
 
 def test_files_give_back_what_the_tokenizer_gives(spark):
-    texts = ["It's a test.", None, "", " \n\t", "Ünïcode it’s 12,345 é <|endoftext|>x", "日本語 ok \U0001f600", "word " * 30_000, "it's 'll 'S"]
+    texts = ["It's a test.", None, "", " \n\t", "Ünïcode it’s 12,345 é <|endoftext|>x", "日本語 ok \U0001f600\x1c \x85a\u2028b\x1f", "word " * 30_000, "it's 'll 'S"]
     rows = [(i * 7 % 40 - 5, t) for i, t in enumerate(texts * 5)] + [(None, "no id"), (3, "same id"), (3, "same id")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, ids string")
     folder = tempfile.mkdtemp(prefix="stayflow-tokens-")
-    files = write_token_files(docs, folder, TOKENIZER, 1, file_ids=50_000)
-    assert files.count() > 2
+    files = write_token_files(docs.repartition(3), folder, TOKENIZER, 1)
     found = sorted(map(tuple, read_token_files(files, folder).collect()), key=lambda r: r[1])
     assert [(a, b, bytes(c)) for a, b, c in found] == expected(rows, 1)
+    spread = write_token_files(spark.range(4000).selectExpr("id as doc_id", "'a, b' as text"), folder, TOKENIZER, 1, file_ids=3000)
+    assert [r.start for r in read_token_files(spread, folder).orderBy("doc_id").collect()] == list(range(0, 16_000, 4)) and spread.count() > 3
     none = write_token_files(docs.limit(0), folder, TOKENIZER, 1)
     assert none.count() == 0 and read_token_files(none, folder).count() == 0
 
