@@ -6,13 +6,20 @@ classes, chapters) ever reach a single partition, and only after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow import config
 from stayflow.functions import class_label, month_period, period_label
 
 
+CLASS_COUNTS = ("n_pendek", "n_sedang", "n_panjang")
+
+
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col(config.LABEL) == c).alias(n) for c, n in zip(config.CLASSES, CLASS_COUNTS)]
+
+
 def with_period(clean: DataFrame) -> DataFrame:
     return clean.withColumn("periode", month_period("tgl_masuk"))
 
@@ -22,24 +29,37 @@ def ward_load(clean: DataFrame) -> DataFrame:
     return (
         with_period(clean)
         .groupBy("periode", "ruang_perawatan")
-        .agg(*[F.count_if(F.col(config.LABEL) == c).alias(n) for c, n in zip(config.CLASSES, ("n_pendek", "n_sedang", "n_panjang"))])
+        .agg(*_class_counts())
     )
 
 
-def latest_period(clean: DataFrame) -> DataFrame:
-    """One row: the greatest admission month among clean visits."""
-    return with_period(clean).agg(F.max("periode").alias("periode"))
+def filter_period(by_month: DataFrame, periode: str | None = None) -> DataFrame:
+    """Rows of one month, the latest present by default; for reports that hold few rows a month."""
+    chosen = F.max("periode").over(Window.partitionBy(F.lit(0))) if periode is None else F.lit(periode)
+    return by_month.select("*", chosen.alias("_chosen")).where("periode = _chosen").drop("_chosen")
 
 
 def latest_month_ward_load(clean: DataFrame) -> DataFrame:
     """Ward load of the most recent admission month only, with its Indonesian label."""
-    load = ward_load(clean)
-    latest = F.broadcast(latest_period(clean))
-    return load.join(latest, "periode", "left_semi").select(
+    return filter_period(ward_load(clean)).select(
         "periode", period_label("periode").alias("month_label"), "ruang_perawatan", "n_pendek", "n_sedang", "n_panjang"
     )
 
 
+def capacity_of_month(clean: DataFrame, periode: str | None = None, alert_share: float = config.LONG_SHARE_ALERT) -> DataFrame:
+    """Ward load of one month (the latest by default) with the month's headline figures in every row.
+
+    The figures are totals over the wards' own counts, so the visits are read once. A month without visits gives no rows.
+    """
+    days = with_period(clean).groupBy("periode", "ruang_perawatan").agg(*_class_counts(), F.sum("los").alias("_days"))
+    month = Window.partitionBy("periode")
+    visits = F.sum(F.col("n_pendek") + F.col("n_sedang") + F.col("n_panjang")).over(month)
+    figures = filter_period(days, periode).select(
+        "periode", "ruang_perawatan", *CLASS_COUNTS, visits.alias("visits"), (F.sum("_days").over(month) / visits).alias("mean_los"),
+        F.sum("n_panjang").over(month).alias("long_stays"))
+    return figures.withColumn("alert", F.col("long_stays") / F.col("visits") > alert_share)
+
+
 def period_kpis(clean: DataFrame, alert_share: float = config.LONG_SHARE_ALERT) -> DataFrame:
     """Per month: visits, mean stay, long stays and an alert when their share exceeds ``alert_share``."""
     agg = with_period(clean).groupBy("periode").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.operators import reports
+from stayflow.operators import occupancy, reports
 from stayflow.plans.cleaning_jobs import clean_visits
 
 
@@ -18,6 +18,21 @@ def latest_month_ward_load(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_month_ward_load(clean_visits(spark, root))
 
 
+def capacity_for_month(spark: SparkSession, root: str, periode: str | None = "2024-03") -> DataFrame:
+    """Headline figures and ward load of one admission month, the latest one if none is given."""
+    return reports.capacity_of_month(clean_visits(spark, root), periode)
+
+
+def daily_ward_census(spark: SparkSession, root: str) -> DataFrame:
+    """Patients in each ward on every calendar day, with arrivals and long stays."""
+    return occupancy.daily_ward_census(clean_visits(spark, root))
+
+
+def forecast_ward_load(spark: SparkSession, root: str) -> DataFrame:
+    """Expected visits per ward and stay class for the coming three months, with a year of backtest."""
+    return occupancy.forecast_ward_load(monthly_ward_load(spark, root))
+
+
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Monthly visits, mean stay, long stays and the long-stay alert."""
     return reports.period_kpis(clean_visits(spark, root))

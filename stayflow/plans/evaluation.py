@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.operators import metrics
+from stayflow.operators import explain, metrics
+from stayflow.plans import explain_jobs
 from stayflow.session import work_dir
-from stayflow.sources import reports
+from stayflow.sources import reports, store
 from stayflow.sources.tables import read_table
 
 
@@ -65,7 +66,12 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
-    """Whole evaluation job: headline metrics per model, plus the metrics and confusion reports.
+    """Whole evaluation job: headline metrics per model, plus the metrics and confusion reports."""
+    return _evaluated(spark, root)[0]
+
+
+def _evaluated(spark: SparkSession, root: str) -> tuple[DataFrame, str, str]:
+    """Headline metrics, and where the metrics and confusion reports were written.
 
     The held-out rows are aggregated once per model; the JSON reports are built
     from that small aggregate and published under the work folder.
@@ -74,15 +80,20 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     stats = metrics.class_stats(pred).cache()
     summary = metrics.summary(stats)
     base = work_dir(spark)
-    reports.write_metrics_report(summary, metrics.per_class(stats), f"{base}/reports/metrics")
-    reports.write_confusion_report(metrics.confusion_counts(pred), f"{base}/reports/confusion")
-    return summary.select("model", "accuracy", "precision_w", "recall_w", "f1_w", "f1_macro")
+    written = reports.write_metrics_report(summary, metrics.per_class(stats), f"{base}/reports/metrics")
+    confusion = reports.write_confusion_report(metrics.confusion_counts(pred), f"{base}/reports/confusion")
+    return summary.select("model", "accuracy", "precision_w", "recall_w", "f1_w", "f1_macro"), written, confusion
 
 
-def load_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate, publish the reports, and read the newest metrics report back as rows."""
-    from stayflow.sources import store
+def evaluation_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the metric, confusion and importance reports of both models and reads all three back."""
+    _, written, confusion = _evaluated(spark, root)
+    importance = explain.global_importance(explain_jobs.tree_shap(spark, root))
+    return reports.read_reports(spark, written, confusion,
+                                reports.write_importance_report(importance, f"{work_dir(spark)}/reports/importance"))
 
-    evaluate_models(spark, root).collect()
-    path = store.latest_path(spark, f"{work_dir(spark)}/reports/metrics")
-    return reports.read_metrics_report(spark, path)
+
+def load_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The newest metric, confusion and importance reports as rows; they are written first where one is missing."""
+    found = [store.latest_path(spark, f"{work_dir(spark)}/reports/{kind}") for kind in ("metrics", "confusion", "importance")]
+    return reports.read_reports(spark, *found) if all(found) else evaluation_reports(spark, root)

@@ -36,6 +36,21 @@ SELECT strftime(tgl_masuk, '%Y-%m') AS periode, ruang_perawatan,
 FROM clean_visits GROUP BY ALL
 """
 
+CAPACITY_FOR_MONTH_SQL = """
+SELECT '2024-03' AS periode, ruang_perawatan, n_pendek, n_sedang, n_panjang, visits, mean_los, long_stays, long_stays * 10 > visits AS alert
+FROM (SELECT ruang_perawatan, count(*) FILTER (los_kategori = 0) AS n_pendek, count(*) FILTER (los_kategori = 1) AS n_sedang,
+             count(*) FILTER (los_kategori = 2) AS n_panjang
+      FROM clean_visits WHERE strftime(tgl_masuk, '%Y-%m') = '2024-03' GROUP BY 1) w
+JOIN (SELECT count(*) AS visits, avg(los) AS mean_los, count(*) FILTER (los_kategori = 2) AS long_stays
+      FROM clean_visits WHERE strftime(tgl_masuk, '%Y-%m') = '2024-03') m ON true
+"""
+
+DAILY_WARD_CENSUS_SQL = """
+SELECT tanggal, ruang_perawatan, count(*) AS patients, count(*) FILTER (tanggal = tgl_masuk::DATE) AS admitted,
+       count(*) FILTER (los_kategori = 2) AS long_stays
+FROM (SELECT *, (tgl_masuk::DATE + unnest(range(los + 1))::INTEGER)::DATE AS tanggal FROM clean_visits) GROUP BY ALL
+"""
+
 PERIOD_KPIS_SQL = """
 SELECT strftime(tgl_masuk, '%Y-%m') AS periode, count(*) AS visits, avg(los) AS mean_los,
        count(*) FILTER (los_kategori = 2) AS long_stays,
@@ -71,6 +86,8 @@ _CLEAN_BASED = {
     "cleaning_funnel": CLEANING_FUNNEL_SQL,
     "quarantine_rejected_lines": QUARANTINE_SQL,
     "monthly_ward_load": MONTHLY_WARD_LOAD_SQL,
+    "capacity_for_month": CAPACITY_FOR_MONTH_SQL,
+    "daily_ward_census": DAILY_WARD_CENSUS_SQL,
     "period_kpis": PERIOD_KPIS_SQL,
     "stay_summary": STAY_SUMMARY_SQL,
     "top_diagnosis_codes": TOP_DIAGNOSIS_CODES_SQL,

@@ -7,7 +7,9 @@ back with ``from_json`` into a map that is exploded into rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow import config
@@ -27,7 +29,7 @@ def _write_keyed(df_key_value: DataFrame, base: str) -> str:
 
 
 def write_metrics_report(summary: DataFrame, per_class: DataFrame, base: str, digits: int = 4) -> str:
-    """Metrics report: accuracy, weighted precision / recall / F1, macro F1 and per-class metrics."""
+    """Metrics report: accuracy, weighted precision / recall / F1 as they are; macro F1 and per-class metrics rounded."""
     from stayflow.functions import class_label
 
     classes = per_class.groupBy("model").agg(
@@ -48,10 +50,10 @@ def write_metrics_report(summary: DataFrame, per_class: DataFrame, base: str, di
     value = summary.join(classes, "model").select(
         "model",
         F.struct(
-            F.round("accuracy", digits).alias("accuracy"),
-            F.round("precision_w", digits).alias("precision"),
-            F.round("recall_w", digits).alias("recall"),
-            F.round("f1_w", digits).alias("f1"),
+            "accuracy",
+            F.col("precision_w").alias("precision"),
+            F.col("recall_w").alias("recall"),
+            F.col("f1_w").alias("f1"),
             F.round("f1_macro", digits).alias("f1_macro"),
             "per_kelas",
         ).alias("value"),
@@ -107,3 +109,27 @@ def read_confusion_report(spark: SparkSession, path: str) -> DataFrame:
 def read_importance_report(spark: SparkSession, path: str) -> DataFrame:
     m = _read_map(spark, path, IMPORTANCE_VALUE)
     return m.select("model", F.explode("value").alias("feature", "importance"))
+
+
+def read_reports(spark: SparkSession, metrics_path: str, confusion_path: str, importance_path: str) -> DataFrame:
+    """All three reports as rows ``report, model, kelas, item, value``, one for each stored number."""
+    names = F.array(*[F.lit(n) for n in config.CLASS_SHORT_NAMES])
+
+    def rows(report: str, frame: DataFrame, kelas: Column, items: Column) -> DataFrame:
+        return frame.select(F.lit(report).alias("report"), "model", kelas.alias("kelas"), F.inline(items))
+
+    def items(source: str, fields: tuple[str, ...]) -> Column:
+        return F.array(*[F.struct(F.lit(f).alias("item"), F.col(f"{source}.{f}").cast("double").alias("value")) for f in fields])
+
+    stored = _read_map(spark, metrics_path, METRICS_VALUE)
+    per_class = stored.select("model", F.explode("value.per_kelas").alias("kelas", "own"))
+    confusion = read_confusion_report(spark, confusion_path)
+    predicted = F.struct(F.element_at(names, F.col("predicted") + 1).alias("item"), F.col("n").cast("double").alias("value"))
+    importance = read_importance_report(spark, importance_path)
+    parts = [
+        rows("metrik", stored, F.lit("Semua"), items("value", ("accuracy", "precision", "recall", "f1", "f1_macro"))),
+        rows("metrik", per_class, F.col("kelas"), items("own", ("precision", "recall", "f1", "support"))),
+        rows("cm", confusion, F.element_at(names, F.col("actual") + 1), F.array(predicted)),
+        rows("shap", importance, F.lit("Semua"), F.array(F.struct(F.col("feature").alias("item"), F.col("importance").alias("value")))),
+    ]
+    return reduce(DataFrame.unionByName, parts)

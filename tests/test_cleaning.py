@@ -9,6 +9,8 @@ JOBS = {
     "cleaning_funnel": cleaning_jobs.cleaning_funnel,
     "quarantine_rejected_lines": cleaning_jobs.quarantine_rejected_lines,
     "monthly_ward_load": capacity.monthly_ward_load,
+    "capacity_for_month": capacity.capacity_for_month,
+    "daily_ward_census": capacity.daily_ward_census,
     "period_kpis": capacity.period_kpis,
     "stay_summary": capacity.stay_summary,
     "top_diagnosis_codes": capacity.top_diagnosis_codes,

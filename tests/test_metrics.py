@@ -58,7 +58,7 @@ def test_metrics_report_round_trip(spark, golden, tmp_path):
     path = reports.write_metrics_report(metrics.summary(stats), metrics.per_class(stats), str(tmp_path / "m"))
     back = reports.read_metrics_report(spark, path).filter("model = 'boosting' AND kelas = 'Panjang'").collect()[0]
     assert (back.precision, back.recall, back.f1, back.support) == (0.4242, 0.2154, 0.2857, 65)
-    assert back.accuracy == 0.7061
+    assert back.accuracy == GOLDEN_SUMMARY["boosting"][0] and back.f1_macro == 0.5783
 
 
 def test_absent_class_and_never_predicted(spark):
