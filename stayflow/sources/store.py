@@ -12,9 +12,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.session import fresh_path
+
 VERSION_PREFIX = "v="
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the work folder and read back, so that later steps start from files and a short plan."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
