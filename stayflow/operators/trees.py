@@ -55,46 +55,46 @@ def kind_of(model_name: str) -> str:
 
 def from_rows(rows, kind: str, features: tuple[str, ...] = config.FEATURES) -> TreeEnsemble:
     """Build a :class:`TreeEnsemble` from node rows (any order); a node whose split is incomplete is a leaf."""
-    rows = sorted(rows, key=lambda r: (int(r["tree"]), int(r["node"])))
-    fidx = {f: i for i, f in enumerate(features)}
-    pos = {(int(r["tree"]), int(r["node"])): i for i, r in enumerate(rows)}
-    n = len(rows)
-    feature_index = np.full(n, -1, dtype=np.int64)
-    threshold = np.zeros(n)
-    left = np.full(n, -1, dtype=np.int64)
-    right = np.full(n, -1, dtype=np.int64)
-    cover = np.zeros(n)
-    values = np.zeros((n, 3))
-    roots = []
-    for i, r in enumerate(rows):
-        t = int(r["tree"])
-        if int(r["node"]) == 0:
-            roots.append(i)
-        cover[i] = float(r["cover"] or 0.0)
-        if all(r[c] is not None for c in ("feature", "threshold", "left_child", "right_child")):
-            feature_index[i] = fidx[r["feature"]]
-            threshold[i] = float(r["threshold"])
-            left[i] = pos[(t, int(r["left_child"]))]
-            right[i] = pos[(t, int(r["right_child"]))]
-        else:
-            values[i] = [float(r[c] or 0.0) for c in VALUE_COLUMNS]
-    depth = np.zeros(n, dtype=np.int64)
-    max_depth = 0
-    for i in range(n):  # rows are ordered by node within tree; children follow parents
-        for child in (left[i], right[i]):
-            if child >= 0:
-                depth[child] = depth[i] + 1
-                max_depth = max(max_depth, int(depth[child]))
-    return TreeEnsemble(kind, tuple(features), feature_index, threshold, left, right, cover, values,
-                        np.array(roots, dtype=np.int64), max_depth)
+    return from_frame(pd.DataFrame(rows), kind, features)
+
+
+def from_frame(nodes: pd.DataFrame, kind: str, features: tuple[str, ...] = config.FEATURES) -> TreeEnsemble:
+    """:func:`from_rows` for nodes in a pandas frame, by array operations as a forest may have millions."""
+    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
+    tree, node = (nodes[c].to_numpy(np.int64) for c in ("tree", "node"))
+    place = tree << 32 | node
+    inner = nodes[["feature", "threshold", "left_child", "right_child"]].notna().all(axis=1).to_numpy()
+
+    def of_inner(values: np.ndarray, otherwise: float, dtype=np.int64) -> np.ndarray:
+        out = np.full(len(nodes), otherwise, dtype)
+        out[inner] = values
+        return out
+
+    def child(column: str) -> np.ndarray:
+        wanted = tree[inner] << 32 | nodes.loc[inner, column].to_numpy(np.int64)
+        found = np.searchsorted(place, wanted)
+        if not np.array_equal(place[np.minimum(found, len(place) - 1)], wanted):
+            raise ValueError("a node's child is missing")
+        return of_inner(found, -1)
+
+    left, right = child("left_child"), child("right_child")
+    index = {f: i for i, f in enumerate(features)}
+    values = np.where(inner[:, None], 0.0, nodes[list(VALUE_COLUMNS)].astype(float).fillna(0.0).to_numpy())
+    roots = np.flatnonzero(node == 0)
+    depth, level = 0, roots
+    while len(level := level[inner[level]]):
+        depth, level = depth + 1, np.concatenate([left[level], right[level]])
+    return TreeEnsemble(
+        kind, tuple(features), of_inner([index[f] for f in nodes.loc[inner, "feature"]], -1), of_inner(nodes.loc[inner, "threshold"], 0.0, float),
+        left, right, nodes["cover"].astype(float).fillna(0.0).to_numpy(), values, roots, depth)
 
 
 def load_ensemble(nodes: DataFrame, model_name: str, features: tuple[str, ...] = config.FEATURES) -> TreeEnsemble:
     """Collect one model of a node table into a :class:`TreeEnsemble`."""
-    rows = [r.asDict() for r in nodes.filter(F.col("model") == model_name).collect()]
-    if not rows:
+    rows = nodes.filter(F.col("model") == model_name).toArrow().to_pandas()
+    if rows.empty:
         raise ValueError(f"no nodes for model {model_name}")
-    return from_rows(rows, kind_of(model_name), features)
+    return from_frame(rows, kind_of(model_name), features)
 
 
 # ---------------------------------------------------------------- numpy kernel

@@ -1,12 +1,19 @@
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from stayflow import config
-from stayflow.operators import learners, scoring, training
+from stayflow.operators import scoring, training
+from stayflow.operators.resampled_estimator import ResampledEstimator
 from stayflow.plans import training_jobs
+from stayflow.plans.modeling_data import features
 from stayflow.session import work_dir
 from stayflow.sources import bundle
 from stayflow.sources.tables import read_table
+from tests import plain_trees
 
 
 @pytest.fixture(scope="module")
@@ -20,32 +27,54 @@ def cells():
 
 def test_limited_trees_are_beginnings_of_the_unlimited_one(cells):
     bins, y, n_bins = cells
-    whole = learners.fit_forest(bins, y, np.ones(len(y)), n_bins, 5, None, 2, 2, 42)
-    short = learners.fit_forest(bins, y, np.ones(len(y)), n_bins, 5, 4, 5, 2, 42)
-    assert np.allclose(learners.forest_proba(whole, bins, 4, 5), learners.forest_proba(short, bins))
-    assert np.allclose(learners.forest_proba(whole, bins).sum(axis=1), 1)
+    whole = plain_trees.fit_forest(bins, y, np.ones(len(y)), n_bins, 5, None, 2, 2, 42)
+    short = plain_trees.fit_forest(bins, y, np.ones(len(y)), n_bins, 5, 4, 5, 2, 42)
+    assert np.allclose(plain_trees.forest_proba(whole, bins, 4, 5), plain_trees.forest_proba(short, bins))
+    assert np.allclose(plain_trees.forest_proba(whole, bins).sum(axis=1), 1)
 
 
 def test_nodes_draw_on_until_a_feature_can_split(cells):
     bins, y, n_bins = cells
     constant = bins.copy()
     constant[:, 1:] = 0
-    for tree in learners.fit_forest(constant, y, np.ones(len(y)), n_bins, 10, None, 2, 1, 1):
+    for tree in plain_trees.fit_forest(constant, y, np.ones(len(y)), n_bins, 10, None, 2, 1, 1):
         assert tree["feature"][0] == 0
 
 
 def test_boosting_learns_the_classes(cells):
     bins, y, n_bins = cells
-    trees = learners.fit_boosting(bins, y, np.ones(len(y)), n_bins, 30, 3, 0.3)
-    assert np.mean(learners.predict(learners.boosting_margin(trees, bins)) == y) > 0.85
+    trees = plain_trees.fit_boosting(bins, y, np.ones(len(y)), n_bins, 30, 3, 0.3)
+    assert np.mean(plain_trees.predict(plain_trees.boosting_margin(trees, bins)) == y) > 0.85
 
 
-def test_samples_hold_whole_patients_and_part_of_the_unknown_ones(spark):
-    patient = f"if(id < 2000, '{training.UNKNOWN_PATIENT}', cast(id div 4 as string)) as {config.PATIENT_KEY}"
-    visits = spark.range(20_000).selectExpr("id as no_registrasi", patient)
-    sizes = {r[0]: r["count"] for r in training.sampled(visits, 5000, 42).groupBy(config.PATIENT_KEY).count().collect()}
-    assert 400 < sizes.pop(training.UNKNOWN_PATIENT) < 600
-    assert set(sizes.values()) == {4} and 4000 < 4 * len(sizes) < 5000
+def test_prepared_rows_have_a_short_plan(spark, sf0001):
+    prep = training.prepare(features(spark, sf0001), cv=True)
+    assert len(prep.scoped._jdf.queryExecution().toString()) < 20_000
+    rows = prep.scoped.groupBy("_scope", "_role").agg(*[F.count_if(F.expr(e)) for e in ("_id < 0", "_id >= 0", f"{config.LABEL} = 2")]).collect()
+    made = {(r[0], r[1]): r[2:] for r in rows}
+    assert all(made[scope, "valid"][0] == 0 < made[scope, "valid"][1] for scope in range(5))
+    # every scope is filled up to the same number of long stays
+    assert len({n for (_, role), (*_, n) in made.items() if role == "train"}) == 1
+
+
+def test_only_fits_see_synthetic_rows(spark):
+    """Made-up visits, of which a tenth are long stays."""
+    visits = spark.range(400).selectExpr("id as no_registrasi", "if(id % 10 = 0, 2, int(id % 2)) as los_kategori", "id % 90 + 0.5D as usia",
+                                         *[f"int(id % {i + 2}) as {c}" for i, c in enumerate(config.CATEGORY_FEATURES)])
+    seen = []
+
+    class Recorder(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            seen.append(dataset.groupBy(config.LABEL).agg(F.count(F.lit(1)), F.count(config.VISIT_KEY)).collect())
+            return super()._fit(dataset)
+
+    ready = VectorAssembler(inputCols=list(config.FEATURES), outputCol="features").transform(visits)
+    assembled = [VectorAssembler(inputCols=list(config.FEATURES), outputCol="all"), Recorder(labelCol=config.LABEL, featuresCol="all")]
+    model = ResampledEstimator(Pipeline(stages=assembled)).fit(ready)
+    assert {r[0]: r[1:] for r in seen[0]}[2] == (100, 40)
+    assert model.transform(ready).select(*ready.columns).exceptAll(ready).isEmpty() and model.transform(ready).count() == 400
+    few = ready.where("los_kategori < 2 or no_registrasi = 0")
+    assert ResampledEstimator(Recorder(labelCol=config.LABEL)).resampled(few).count() == few.count()
 
 
 def test_tuning_comparison_and_stored_bundle(spark, sf0001, monkeypatch):
@@ -57,6 +86,11 @@ def test_tuning_comparison_and_stored_bundle(spark, sf0001, monkeypatch):
         assert len(own) == 4 and [r.best for r in own].count(True) == 1
         assert next(r for r in own if r.best).cv_macro_f1 == max(r.cv_macro_f1 for r in own)
 
+    compared = {r.model: r for r in training_jobs.train_and_compare(spark, sf0001).collect()}
+    assert [r.winner for r in compared.values()].count(True) == 1
+    for r in training_jobs.overfit_gap(spark, sf0001).collect():
+        assert r.test_macro_f1 == compared[r.model].test_macro_f1 and r.gap_f1 == r.train_macro_f1 - r.test_macro_f1
+
     scored = training_jobs.train_and_score(spark, sf0001).collect()
     requests = read_table(spark, sf0001, "scoring_requests")
     assert len(scored) == requests.count() and len({r.model for r in scored}) == 1
