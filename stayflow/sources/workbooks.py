@@ -89,7 +89,8 @@ def sheet_records(content: bytes) -> list[list[str | None]]:
 
 
 def csv_records(content: bytes) -> list[list[str | None]]:
-    """Records of a comma-separated UTF-8 file; empty fields are None."""
+    """Records of a comma-separated UTF-8 file; empty fields are None, and fields may be as long as the file."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
     return [[value or None for value in record] for record in lines if record]
 

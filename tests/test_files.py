@@ -36,6 +36,7 @@ def test_workbook_cells():
 def test_csv_fields():
     text = '﻿name,note\r\n" a ","x, ""y""\nz"\r\n,\r\n'
     assert csv_records(text.encode()) == [["name", "note"], [" a ", 'x, "y"\nz'], [None, None]]
+    assert csv_records(b"a," + b"b" * 200_000) == [["a", "b" * 200_000]]
 
 
 def test_records_of_both_kinds_share_a_table(spark):

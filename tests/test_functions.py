@@ -79,3 +79,4 @@ def test_period_label_and_weekday(spark):
 def test_percent_half_even(spark):
     assert one(spark, sf.as_percent("s", 1), 0.12345, "s double") == 12.3
     assert one(spark, sf.as_percent("s", 1), 0.00125, "s double") == 0.1
+    assert one(spark, sf.as_percent("s", 1), 0.0025, "s double") == 0.2

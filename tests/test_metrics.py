@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from stayflow.operators import metrics
 from stayflow.sources import reports
