@@ -1,8 +1,8 @@
 """Toxicity scoring with a weighted finite-state pattern grammar.
 
-Words are first translated into classes: insults, threats, targets, negations and words of
-reported speech. A second automaton reads the classes clause by clause and puts each insult or
-threat on one of its arcs: plain, aimed at somebody, negated, or reported. The weights of the arcs,
+Words are first translated into classes: insults, harm, targets, negations and words of
+reported speech. The composed transducers of ``clause_grammar`` then read the classes clause by clause and put each
+insult or threat on one of five arcs: plain, aimed at somebody, negated, reported, or a threat. The weights of the arcs,
 and the insults themselves, come from labelled texts, so a clause counts as much as such clauses
 did there. Insults are learned as word beginnings and therefore match inflected forms.
 """
@@ -19,21 +19,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.llm import clause_grammar as clauses
 from stayflow.llm.common import read_table, remainder_of_id
 
 # Closed word classes of English, German, French and Spanish.
-TARGETS = "you your he she they them du ihr sie euch tu vous ils elles toi usted ustedes vosotros"
-NEGATIONS = "not never isn't aren't don't nicht kein keine nie pas jamais nunca jamás"
-REPORTING = "said says called wrote quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó"
-THREATS = "kill hurt destroy murder töten verletzen umbringen tuer détruire matar destruir"
-CLASSES = {w: c for c, words in (("T", TARGETS), ("N", NEGATIONS), ("R", REPORTING), ("H", THREATS)) for w in words.split()}
+CLOSED_CLASSES = {
+    clauses.OBJECT: "you your him her them",
+    clauses.CLITIC: "dich dir euch ihn t te toi vous os lo los",
+    clauses.SUBJECT: "he she they du ihr er sie tu il elle ils elles él ella usted ustedes vosotros",
+    clauses.NEGATION: "no not never cannot without nicht kein keine keinen nie ohne n ne pas jamais aucun sans nunca jamás ningún sin",
+    clauses.REPORTING: "said says say called calls wrote writes quoted sagte sagt schrieb nannte dit écrit appelé dijo dice escribió llamó",
+}
+CLASSES = {word: letter for letter, words in CLOSED_CLASSES.items() for word in words.split()}
+# Beginnings of verbs of harm; up to four letters of inflection may follow.
+HARM = re.compile(r"\b(?:kill|hurt|destroy|murder|töt|verletz|vernicht|umbring|tuer|détrui|matar|destrui|destruy)[^\W\d_]{0,4}\b")
 ARCS = ("plain", "aimed", "negated", "reported", "threat")
-# Before labels say otherwise, negated insults count little and reported ones half.
+# Before labels say otherwise, negated events count little and reported ones half.
 PRIOR = np.array([1.0, 1.2, 0.2, 0.5, 0.8])
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[.;:!?\n]+")
 STEM_LENGTHS = range(3, 11)
+# Other words in a row beyond this number make no difference to the grammar.
+LONGEST_GAP = max(clauses.OBJECT_WITHIN, clauses.NEGATION_REACH)
 
 
 class Grammar(NamedTuple):
@@ -44,20 +52,32 @@ class Grammar(NamedTuple):
     bias: float
 
 
+def plain_lower(text: str) -> str:
+    """``text`` in lower case, with straight apostrophes."""
+    return text.lower().replace("\u2019", "'")
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(plain_lower(text))
+
+
 def stems(words: set[str]) -> set[str]:
     """Every beginning of the words that may be learned as an insult."""
     return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
 def labelled_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` different texts with a label, chosen by hash; all of them where there are fewer."""
+    """About ``rows`` different texts with a label, chosen by hash; all of them where there are fewer.
+
+    A text with different labels is toxic.
+    """
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    return usable.where(chosen).dropDuplicates(["text"])
+    return usable.where(chosen).groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def learn_insults(sample: DataFrame, least_texts: int = 3, explanations: int = 4, most_terms: int = 500) -> dict[str, float]:
+def learn_insults(sample: DataFrame, least_texts: int = 3, explanations: int = 4) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log odds.
 
     Stems are chosen one after another, each for the most toxic texts that fewer than
@@ -69,7 +89,7 @@ def learn_insults(sample: DataFrame, least_texts: int = 3, explanations: int = 4
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for frame in frames:
             for text, toxic in zip(frame.text, frame.toxic, strict=True):
-                seen[int(toxic > 0)].update(stems(set(WORD.findall(text.lower()))))
+                seen[int(toxic > 0)].update(stems(set(words_of(text))))
         terms = list(seen[0].keys() | seen[1].keys())
         yield pd.DataFrame({"stem": terms, "toxic": [seen[1][t] for t in terms], "other": [seen[0][t] for t in terms]})
 
@@ -81,16 +101,16 @@ def learn_insults(sample: DataFrame, least_texts: int = 3, explanations: int = 4
         sample.mapInPandas(count, "stem string, toxic long, other long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((F.col("toxic") >= least_texts) & (odds > np.log(10.0)))
-        .select("stem", odds.alias("odds")).orderBy(F.desc("toxic"), "stem").limit(50_000)
+        .select("stem", odds.alias("odds"))
     )
     weights = {r.stem: r.odds for r in found.toLocalIterator()}
     texts_of: dict[str, set[int]] = defaultdict(set)
     for i, row in enumerate(sample.where("toxic > 0").select("text").toLocalIterator()):
-        for stem in stems(set(WORD.findall(row.text.lower()))) & weights.keys():
+        for stem in stems(set(words_of(row.text))) & weights.keys():
             texts_of[stem].add(i)
     chosen: dict[str, float] = {}
     explained: Counter = Counter()
-    while texts_of and len(chosen) < most_terms:
+    while texts_of:
         best = max(texts_of, key=lambda s: (len(texts_of[s]) * weights[s], len(s), s))
         if len(texts_of[best]) < least_texts:
             break
@@ -102,34 +122,41 @@ def learn_insults(sample: DataFrame, least_texts: int = 3, explanations: int = 4
     return chosen
 
 
+def class_of(word: str) -> str:
+    """The closed class or harm that a word belongs to. Contracted words count by their negation, else by their first part."""
+    if "'" in word:
+        word = "not" if word.endswith("n't") else word.split("'")[0]
+    return CLASSES.get(word) or (clauses.HARM if HARM.fullmatch(word) else clauses.OTHER)
+
+
 def arcs_of(text: str, insults: dict[str, float]) -> list[float]:
-    """Weight that a text puts on each arc of the grammar."""
-    total = [0.0] * len(ARCS)
-    lower = text.lower()
+    """Weight that a text puts on each arc: the log odds of its insults, and 1 for a threat."""
+    total = dict.fromkeys(clauses.EVENTS, 0.0)
+    lower = plain_lower(text)
     words = set(WORD.findall(lower))
     weight_of = {w: max(hits) for w in words if (hits := [insults[w[:n]] for n in STEM_LENGTHS if w[:n] in insults])}
-    if not weight_of and words.isdisjoint(THREATS.split()):
-        return total
+    if not weight_of and not HARM.search(lower):
+        return list(total.values())
+    letter_of = {w: clauses.INSULT if w in weight_of else class_of(w) for w in words}
     for clause in CLAUSE.split(lower):
-        tokens = WORD.findall(clause)
-        symbols = [CLASSES.get(w, "") for w in tokens]
-        negated, reported, aimed = False, "R" in symbols, "T" in symbols
-        for word, symbol in zip(tokens, symbols, strict=True):
-            if symbol == "N":
-                negated = True
-            elif symbol == "H" and aimed and not negated:
-                total[4] += 1.0
-            elif word in weight_of:
-                total[2 if negated else 3 if reported else 1 if aimed else 0] += weight_of[word]
-                negated = False
-    return total
+        letters, weights, gap = [], [], 0
+        for word in WORD.findall(clause):
+            letter = letter_of[word]
+            gap = gap + 1 if letter == clauses.OTHER else 0
+            if gap <= LONGEST_GAP:
+                letters.append(letter)
+                weights.append(weight_of.get(word, 1.0))
+        if clauses.INSULT in letters or clauses.HARM in letters:
+            for place, event in clauses.events_of("".join(letters)):
+                total[event] += weights[place]
+    return list(total.values())
 
 
 def fit_grammar(labelled: DataFrame, sample_rows: int = 20_000) -> Grammar:
     """Learns insults and arc weights from columns ``text`` and ``toxic`` (0 or 1).
 
     The fit uses a bounded sample: about ``sample_rows`` different texts. Rows without a text or a
-    label teach nothing. Without toxic texts nothing is learned but the built-in threats and arcs.
+    label teach nothing, and repeated texts no more than one. Without toxic texts nothing is learned but the built-in threats and arcs.
     """
     sample = labelled_sample(labelled, sample_rows).cache()
     insults = learn_insults(sample)
@@ -146,7 +173,11 @@ def fit_grammar(labelled: DataFrame, sample_rows: int = 20_000) -> Grammar:
 
 
 def toxicity(text: Column, grammar: Grammar) -> Column:
-    """Score from 0 to 1 of a text column; 0.5 or more means toxic. Null and empty texts score low, like texts without a match."""
+    """Score from 0 to 1 of a text column; 0.5 or more means toxic.
+
+    Null and empty texts score low, like texts without a match. Every row is scored by its text alone, repeated
+    ones alike, and an empty table stays empty.
+    """
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
