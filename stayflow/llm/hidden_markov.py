@@ -26,8 +26,7 @@ from stayflow.llm.common import read_table, remainder_of_id, stored
 
 # Stands for the end of a text; no word holds a space.
 END = b" "
-FREQUENT, OWN_KIND, ENDINGS = 1 << 17, 4096, 1021
-KINDS = OWN_KIND + ENDINGS
+FREQUENT, OWN_KINDS, ENDINGS = 1 << 17, 4096, 1021
 PIECE = 512
 COUNTS_AT_ONCE = 1_000_000
 
@@ -45,9 +44,9 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def ending_kind(word: bytes) -> int:
+def ending_kind(word: bytes, own_kinds: int = OWN_KINDS) -> int:
     """The kind of a word that has none of its own."""
-    return OWN_KIND + int.from_bytes(word[-2:]) % ENDINGS
+    return own_kinds + int.from_bytes(word[-2:]) % ENDINGS
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -66,6 +65,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> pd.DataFrame:
+    """Up to ``most`` of the most frequent words with their counts, most frequent first.
+
+    Words are taken down to the least count at which they are not too many yet, in steps of 2 percent. Only they
+    and the numbers of words per step reach the driver.
+    """
+    step = F.floor(F.log("n") * 50)
+    steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    taken = steps[steps["count"].cumsum() <= most]
+    least = int(taken.step.min()) if len(taken) else 0
+    words = counts.where((step >= least) & F.lit(len(taken) > 0)).toPandas()
+    return words.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 class Frequent(dict):
     """Numbers of the frequent words; -1 for all others."""
 
@@ -73,10 +86,10 @@ class Frequent(dict):
         return -1
 
 
-def encode_texts(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
+def encode_texts(docs: DataFrame, frequent: pd.DataFrame, own_kinds: int = OWN_KINDS) -> DataFrame:
     """Adds ``kinds`` (16-bit numbers), ``n_tokens``, the ``rare`` words, and log counts and number of the frequent ones."""
     words, logs = frequent.word.tolist(), np.append(np.log10(frequent.n.to_numpy() + 0.5), 0.0)
-    kind_of = np.array([i if i < OWN_KIND else ending_kind(w) for i, w in enumerate(words)] + [0], np.int16)
+    kind_of = np.array([i if i < own_kinds else ending_kind(w, own_kinds) for i, w in enumerate(words)] + [0], np.int16)
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = Frequent((w, i) for i, w in enumerate(words))
@@ -87,7 +100,7 @@ def encode_texts(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                 found = np.fromiter(map(number.__getitem__, own), np.int64, len(own))
                 kinds, places = kind_of[found], np.flatnonzero(found < 0)
                 rare = [own[i] for i in places]
-                kinds[places] = [ending_kind(w) for w in rare]
+                kinds[places] = [ending_kind(w, own_kinds) for w in rare]
                 rows.append((kinds.tobytes(), len(own), rare, logs[found].sum(), len(own) - len(rare)))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             added = dict(zip(("kinds", "n_tokens", "rare", "frequent_log", "frequent_known"), columns, strict=True))
@@ -128,13 +141,18 @@ def log_likelihoods(kinds: list[bytes], model: Model) -> np.ndarray:
 
 
 def expected_counts(kinds: list[bytes], model: Model) -> Model:
-    """Expected first states, transitions and emissions of a batch; long texts are taken in pieces."""
-    values = np.frombuffer(b"".join(kinds), np.int16)
-    ends = np.cumsum([len(k) // 2 for k in kinds])
-    cuts = np.unique(np.concatenate((np.arange(0, len(values), PIECE), ends)))
-    begins = cuts[cuts < len(values)]
-    batch = Sequences(values, begins, np.diff(np.append(begins, len(values))))
-    forward, scales, state = [], [], np.tile(model.start, (len(begins), 1))
+    """Expected first states, transitions and emissions of a batch.
+
+    Texts of more than ``PIECE`` tokens are taken in pieces. A piece that continues a text may begin in any
+    state and says nothing about first states.
+    """
+    lengths = np.array([len(k) // 2 for k in kinds], np.int64)
+    pieces = -(-lengths // PIECE)
+    skipped = PIECE * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    begins = np.repeat(np.cumsum(lengths) - lengths, pieces) + skipped
+    batch = Sequences(np.frombuffer(b"".join(kinds), np.int16), begins, np.minimum(np.repeat(lengths, pieces) - skipped, PIECE))
+    first = skipped[batch.order] == 0
+    forward, scales, state = [], [], np.where(first[:, None], model.start, 1 / len(model.start))
     for step in range(batch.steps):
         state = (state[: batch.alive[step]] @ model.follow if step else state) * model.emit[batch.at(step)]
         scales.append(state.sum(axis=1, keepdims=True))
@@ -151,7 +169,7 @@ def expected_counts(kinds: list[bytes], model: Model) -> Model:
             backward[:n] = ahead @ model.follow.T
     seen, weight = np.concatenate([batch.at(step) for step in range(batch.steps)]), np.concatenate(posterior)
     emit = np.stack([np.bincount(seen, weight[:, s], len(model.emit)) for s in range(len(model.start))], axis=1)
-    return Model(posterior[0].sum(axis=0), follow * model.follow, emit)
+    return Model(posterior[0][first].sum(axis=0), follow * model.follow, emit)
 
 
 def train(encoded: DataFrame, share: np.ndarray, states: int = 8, passes: int = 6, seed: int = 11) -> Model:
@@ -179,26 +197,26 @@ def train(encoded: DataFrame, share: np.ndarray, states: int = 8, passes: int =
     return model
 
 
-def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
+def score_texts(docs: DataFrame, training: str = "training", own_kinds: int = OWN_KINDS) -> DataFrame:
     """Scores the column ``text`` of every row, learning from rows whose boolean column ``training`` is true.
 
     Returns the other columns with ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens``,
     ``base_score`` (log10 probability by word counts with half a count added to each) and ``score``, the model's log10
     probability of the text. Null and empty texts consist of an end only. Repeated rows are each
     scored. Without training texts every word has probability 1 by counts. Columns with the names added here
-    must not exist.
+    must not exist. ``own_kinds``, at most 30,000, is how many of the most frequent words the states tell apart singly.
     """
     counts = stored(count_words(docs.where(training)), "word-counts")
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     unit = tokens + 0.5 * (words + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    encoded = stored(encode_texts(docs, frequent).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    frequent = frequent_words(counts)
+    encoded = stored(encode_texts(docs, frequent, own_kinds).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
-    own = {w: i for i, w in enumerate(frequent.word[:OWN_KIND])}
-    kind = F.pandas_udf(lambda ws: pd.Series([own[w] if w in own else ending_kind(w) for w in ws], dtype="int32"), "int")
+    own = {w: i for i, w in enumerate(frequent.word[:own_kinds])}
+    kind = F.pandas_udf(lambda ws: pd.Series([own[w] if w in own else ending_kind(w, own_kinds) for w in ws], dtype="int32"), "int")
     by_kind = counts.groupBy(kind("word").alias("kind")).agg(F.sum(F.col("n") + 0.5).alias("n")).toPandas()
-    mass = np.full(KINDS, 0.5)
-    mass[by_kind.kind] = by_kind.n + np.where(by_kind.kind < OWN_KIND, 0, 0.5)
+    mass = np.full(own_kinds + ENDINGS, 0.5)
+    mass[by_kind.kind] = by_kind.n + np.where(by_kind.kind < own_kinds, 0, 0.5)
     model = train(encoded.where(training), mass / mass.sum())
     log_mass = np.log10(mass / unit)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayflow.llm.hidden_markov import Model, document_scores, expected_counts, log_likelihoods, score_texts
+from stayflow.llm.hidden_markov import Model, document_scores, expected_counts, frequent_words, log_likelihoods, score_texts
 
 
 @pytest.fixture
@@ -27,7 +27,8 @@ def paths(kinds, model):
 
 
 def test_likelihood_and_counts_equal_sums_over_all_paths(model):
-    texts = [[0, 3, 1, 4], [2], [1, 1, 0]]
+    # more tokens together than the piece of a single text may have
+    texts = [[0, 3, 1, 4], [2], [1, 1, 0]] * 80
     coded = [np.array(t, np.int16).tobytes() for t in texts]
     totals = [sum(p for _, p in paths(t, model)) for t in texts]
     assert log_likelihoods(coded, model) == pytest.approx([math.log10(t) for t in totals])
@@ -43,6 +44,18 @@ def test_likelihood_and_counts_equal_sums_over_all_paths(model):
         assert got == pytest.approx(want)
 
 
+def test_long_texts_count_one_first_state_and_every_token(model):
+    found = expected_counts([np.array([0, 3, 1, 4, 2] * 300, np.int16).tobytes(), np.array([2], np.int16).tobytes()], model)
+    assert found.start.sum() == pytest.approx(2) and found.emit.sum() == pytest.approx(1501)
+    assert found.follow.sum() == pytest.approx(1499 - 2)
+
+
+def test_frequent_words_come_in_order_and_leave_out_whole_counts(spark):
+    counts = spark.createDataFrame([(bytes([65 + i]), n) for i, n in enumerate([5, 900, 1, 5, 70, 1, 1])], "word binary, n long")
+    assert [(bytes(w), n) for w, n in frequent_words(counts, 4).itertuples(index=False)] == [(b"B", 900), (b"E", 70), (b"A", 5), (b"D", 5)]
+    assert len(frequent_words(counts, 3)) == 2 and len(frequent_words(counts)) == 7 and frequent_words(counts.limit(0)).empty
+
+
 def test_scores_by_counts_and_gain_on_held_out_texts(spark, sf001):
     rows = document_scores(spark, sf001).collect()
     tokens = {r.doc_id: [*(r.text or "").encode().lower().split(), None] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
