@@ -124,8 +124,9 @@ def link_texts(docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, Data
     crowded = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(buckets.join(crowded, ["band", "bucket"]), "bucket-members")
     wanted = members.select("text_key").distinct()
-    texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(wanted, "text_key", "left_semi")
-    bags = stored(texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", text_bag("text").alias("bag")), "bags")
+    # copies are reduced to one where they are read, so that none of them meet
+    texts = docs.groupBy(text_key(F.col("text")).alias("text_key")).agg(F.first("text").alias("text"))
+    bags = stored(texts.join(wanted, "text_key", "left_semi").select("text_key", text_bag("text").alias("bag")), "bags")
 
     centre = members.groupBy("band", "bucket").agg(F.min("text_key").alias("a"))
     pairs = members.join(centre, ["band", "bucket"]).where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
@@ -178,11 +179,16 @@ def compare_block(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def all_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, text_key, class_id`` for every row, as in :func:`near_duplicate_classes`; no class where a text has no words."""
+    """``doc_id, text_key, class_id`` for every row, as in :func:`near_duplicate_classes`; no class where a text has no words.
+
+    ``class_text`` is the key of the text that has the smallest id.
+    """
     keyed, components = link_texts(docs.select("doc_id", "text"), threshold)
     worded = keyed.where("worded").join(components, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-    smallest = stored(worded.groupBy("component").agg(F.min("doc_id").alias("class_id")), "classes")
-    classed = worded.join(smallest, "component").select("doc_id", "text_key", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    smallest = stored(worded.groupBy("component").agg(first).select(
+        "component", F.col("first.doc_id").alias("class_id"), F.col("first.text_key").alias("class_text")), "classes")
+    classed = worded.join(smallest, "component").select("doc_id", "text_key", "class_id", "class_text")
     return classed.unionByName(keyed.where("not worded").select("doc_id", "text_key"), allowMissingColumns=True)
 
 
@@ -194,25 +200,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     shorter texts count as one shingle. Texts that are null or without words belong to no class and are
     left out. Repeated rows are repeated here; an empty table gives an empty result.
     """
-    return all_classes(docs, threshold).where("class_id is not null")
+    return all_classes(docs, threshold).where("class_id is not null").drop("class_text")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`, that with the smallest id; all rows without words stay.
 
-    All columns are kept. Where the smallest id itself repeats, one of its rows stays.
+    All columns are kept. Where the smallest id itself repeats in a class, one of its rows stays; texts that
+    aren't near duplicates both stay, even under one id.
     """
     key = free_name(docs, "text_key")
-    classes = stored(near_duplicate_classes(docs, threshold), "near-duplicates")
+    classes = stored(all_classes(docs, threshold).where("class_id is not null"), "near-duplicates")
     keyed = docs.withColumn(key, text_key(F.col("text")))
-    dropped = classes.where("doc_id <> class_id").select("doc_id", "text_key").distinct()
+    dropped = classes.where("doc_id <> class_id or text_key <> class_text").select("doc_id", "text_key").distinct()
     same = (keyed[key] == dropped["text_key"]) & (keyed["doc_id"] == dropped["doc_id"])
     kept = keyed.join(dropped, same, "left_anti")
-    again = stored(classes.where("doc_id = class_id").groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), F.min("text_key").alias("text_key"))
-                   .where("n > 1").select(F.col("class_id").alias("doc_id"), "text_key"), "repeated")
+    again = stored(classes.where("doc_id = class_id and text_key = class_text").groupBy("doc_id", "text_key").count().where("count > 1"), "repeated")
     if not again.isEmpty():
-        once = kept.join(again, kept["doc_id"] == again["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(again, kept["doc_id"] == again["doc_id"], "left_anti").unionByName(once)
+        repeats = (kept[key] == again["text_key"]) & (kept["doc_id"] == again["doc_id"])
+        once = kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id", key])
+        kept = kept.join(again, repeats, "left_anti").unionByName(once)
     return kept.drop(key)
 
 

@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from stayflow.llm.components import connected_components
 from stayflow.llm.minhash_dedup import bag_signatures, document_near_duplicates, drop_near_duplicates, near_duplicate_classes
 from stayflow.llm.shingles import shingle_bags
@@ -62,3 +64,9 @@ def test_every_document_has_a_row(spark, make_docs, tmp_path):
     make_docs(["\u2764\ufe0f", "\u0301", "!?", None, "", "\u2764\ufe0f", "two words", "Two words"]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = document_near_duplicates(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id, r.class_id, r.kept) for r in rows) == [(i, i, True) for i in range(7)] + [(7, 6, False)]
+
+
+def test_unrelated_texts_with_one_id_both_stay(make_docs, words):
+    docs = make_docs([" ".join(words[:40]), " ".join(words[40:80]), " ".join(words[:40]), None]).withColumn("doc_id", F.lit(7))
+    kept = [r.text for r in drop_near_duplicates(docs.union(docs)).collect()]
+    assert sorted(kept, key=str) == sorted([" ".join(words[:40]), " ".join(words[40:80]), None, None], key=str)
