@@ -84,6 +84,8 @@ def leaves_of(vectors: np.ndarray, tree: Node | int) -> tuple[np.ndarray, np.nda
 def unit(vectors: pd.Series) -> np.ndarray:
     """Vectors of length 1, in double precision."""
     matrix = np.array(vectors.tolist(), dtype=float)
+    # squares of very small or large components would leave the range of doubles
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 

@@ -43,3 +43,9 @@ def test_large_groups_and_every_length_keep_their_links(spark, monkeypatch):
         links = np.array([found[first + i].n_links for i in range(len(vectors))])
         assert true.mean() > 0.5 * len(vectors) and (links <= true).all() and links.sum() > 0.99 * true.sum()
         assert {found[first + i].component_id for i in np.flatnonzero(true)} == {first}
+
+
+def test_lengths_beyond_the_range_of_squares(spark):
+    rows = [[1e-200, 1e-200], [1.0, 0.2], [1e200, 1e200], [2.0, 2.1]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "id long, vector array<double>")
+    assert {r.id: (r.n_links, r.component_id) for r in link_vectors(frame).collect()} == {0: (2, 0), 1: (0, 1), 2: (2, 0), 3: (2, 0)}
