@@ -9,6 +9,9 @@ The position limits are strict, as one edit leaves much in place. It is either b
 up to its end is equal, or before it, and all from its start is equal. What remains on the side of the edit
 has two halves, of which one is equal again. Words meet on a key of the bigram with its equal side, the equal
 half and both lengths, which few share even where a bigram is very common. The edit distance then decides.
+
+Every join here is a merge join. Spark takes a table of many keys a word for as small as the file of words that it is
+made from, and would otherwise send all of it through the driver.
 """
 
 from __future__ import annotations
@@ -88,7 +91,7 @@ def near_words(words: DataFrame) -> DataFrame:
     chosen = stored(words.select("word", grams("word").alias("grams")), "word-grams")
     pivots = chosen.select(F.col("word").alias("a"), F.explode("grams.pivots").alias("at"))
     prefixes = chosen.select(F.col("word").alias("b"), F.explode("grams.prefix").alias("at"))
-    met = pivots.select("a", F.explode(_keys(F.col("a"), F.col("at"), True)).alias("key")).join(
+    met = pivots.select("a", F.explode(_keys(F.col("a"), F.col("at"), True)).alias("key")).hint("merge").join(
         prefixes.select("b", F.explode(_keys(F.col("b"), F.col("at"), False)).alias("key")), "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))
     return met.select(F.inline(both)).distinct()
@@ -99,7 +102,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.coalesce("form", "word").alias("root")), "word-roots")
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = stored(roots.join(onward, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "word-roots")
+        further = stored(roots.hint("merge").join(onward, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")), "word-roots")
         roots = further.drop("moved")
         if further.where("moved").isEmpty():
             return roots
@@ -116,11 +119,11 @@ def group_variants(counted: DataFrame, least_count: int = LEAST_COUNT, dominance
     words = counted.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(
         (F.col("n") >= least_count) & (F.char_length("word") >= SHORTEST))
     words = stored(words, "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words).hint("merge").join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     most = near.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near", "near_n")).alias("most"))
     dominant = F.col("most.near_n") >= dominance * F.col("n")
-    forms = stored(words.join(most, "word", "left").select(
+    forms = stored(words.hint("merge").join(most, "word", "left").select(
         "word", F.when(dominant, F.col("most.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(dominant, F.col("most.near_n")).alias("form_n")), "word-forms")
-    return forms.join(_last_forms(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.hint("merge").join(_last_forms(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -58,3 +58,10 @@ def test_odd_rows(spark):
     assert found == {"apple": (None, "apple", 4, 0, None), "grape": (None, "grape", 4, 0, None),
                      long: (long + "q", long + "q", 3, 1, 7), long + "q": (None, long + "q", 7, 1, None)}
     assert group_variants(counted.limit(0)).count() == 0 and near_words(counted.limit(0)).count() == 0
+
+
+def test_keys_of_words_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("apple", 4), ("aple", 50), ("grape", 4)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, near.collect())) == {("apple", "aple"), ("aple", "apple")}
