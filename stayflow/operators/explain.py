@@ -29,8 +29,8 @@ _GL_T, _GL_W = np.polynomial.legendre.leggauss(4)
 _GL_T = (_GL_T + 1.0) / 2.0
 _GL_W = _GL_W / 2.0
 
-# Elements (rows x leaves x features x quadrature points) per numpy block.
-_BLOCK_ELEMENTS = 4_000_000
+# Elements (rows x leaves x features x quadrature points) per numpy block, few enough for a processor's cache.
+_BLOCK_ELEMENTS = 250_000
 
 
 @dataclass
@@ -85,19 +85,22 @@ def shap_values(paths: LeafPaths, X: np.ndarray) -> np.ndarray:
     n_leaves = paths.values.shape[0]
     out = np.zeros((n, nf, paths.values.shape[1]))
     block = max(1, _BLOCK_ELEMENTS // max(1, n_leaves * nf * len(_GL_T)))
+    rest = 1.0 - _GL_T[:, None, None]
     for s in range(0, n, block):
-        x = X[s:s + block, None, :]
-        a = ((x > paths.lo[None]) & (x <= paths.hi[None])).astype(float)  # (b, L, F)
-        b = paths.weight[None]  # (1, L, F)
-        g = a[..., None] * _GL_T + b[..., None] * (1.0 - _GL_T)  # (b, L, F, Q)
-        prefix = np.ones_like(g)
-        suffix = np.ones_like(g)
-        for j in range(1, nf):
-            prefix[:, :, j] = prefix[:, :, j - 1] * g[:, :, j - 1]
-            suffix[:, :, nf - 1 - j] = suffix[:, :, nf - j] * g[:, :, nf - j]
-        integral = ((prefix * suffix) * _GL_W).sum(axis=-1)  # (b, L, F)
-        coef = (a - b) * integral
-        out[s:s + block] = np.einsum("blf,lc->bfc", coef, paths.values)
+        x = X[s:s + block]
+        a, g = [], []  # per feature: (b, L), and (Q, b, L)
+        for j in range(nf):
+            inside = ((x[:, j, None] > paths.lo[:, j]) & (x[:, j, None] <= paths.hi[:, j])).astype(float)
+            a.append(inside)
+            g.append(inside * _GL_T[:, None, None] + paths.weight[:, j] * rest)
+        suffix = [_GL_W[:, None, None]]
+        for j in range(nf - 1, 0, -1):
+            suffix.append(suffix[-1] * g[j])
+        prefix = 1.0
+        for j in range(nf):
+            integral = (prefix * suffix.pop()).sum(axis=0)
+            out[s:s + block, j] = ((a[j] - paths.weight[:, j]) * integral) @ paths.values
+            prefix = prefix * g[j]
     return out
 
 

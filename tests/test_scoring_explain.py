@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -149,3 +150,19 @@ def test_unseen_counts_cover_unknown_rows(spark, fixed):
     assert unseen.agg(F.sum("rows")).collect()[0][0] >= scored.filter("unknown_category").count()
     listed = {(f, v) for f, m in vocab.entries.items() for v in m}
     assert not any((r.feature, r.value) in listed for r in unseen.collect())
+
+
+def test_attributions_work_in_small_blocks():
+    """Made-up leaves; blocks larger than a processor's cache take several times as long."""
+    random = np.random.default_rng(1)
+    low = random.random((250, 7))
+    paths = explain.LeafPaths(random.random((250, 3)), low, low + 0.5, random.random((250, 7)), 7)
+    rows = random.random((2000, 7))
+    tracemalloc.start()
+    found = explain.shap_values(paths, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    # attributions add up to the output of the leaves that a row reaches, less the base value
+    reached = ((rows[:, None] > low) & (rows[:, None] <= low + 0.5)).all(axis=2)
+    assert np.allclose(found.sum(axis=1), reached @ paths.values - paths.base)
