@@ -98,3 +98,22 @@ def test_tuning_comparison_and_stored_bundle(spark, sf0001, monkeypatch):
     again = scoring.score_with_bundle(requests, bundle.load_latest(spark, f"{work_dir(spark)}/model_bundle"))
     key = lambda r: (r.request_id, r.predicted, r.prob_long)
     assert sorted(map(key, again.collect())) == sorted(map(key, scored))
+
+
+def test_forest_is_tested_without_collecting_it(spark, sf0001, monkeypatch):
+    prep = training.prepare(features(spark, sf0001), cv=False)
+    cand = training.Candidate(config.FOREST, (("trees", 8), ("max_depth", None), ("min_split", 2)))
+    by_nodes = training.score_rows(prep.test, training.fit_on_training(prep, cand), cand.model)
+
+    def refuse(*_):
+        raise AssertionError("the forest was collected")
+
+    monkeypatch.setattr(training.trees, "load_ensemble", refuse)
+    monkeypatch.setattr(training_jobs, "FOREST_DEFAULT", cand)
+    found = {r.no_registrasi: r for r in training_jobs.fit_random_forest(spark, sf0001).collect()}
+    expected = by_nodes.collect()
+    assert len(found) == len(expected) > 0
+    for r in expected:
+        got = found[r.no_registrasi]
+        assert got.actual == r[config.LABEL]
+        assert np.allclose((got.prob_short, got.prob_medium, got.prob_long), (r.prob_short, r.prob_medium, r.prob_long), atol=1e-8)
