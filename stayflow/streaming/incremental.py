@@ -25,6 +25,9 @@ from stayflow.operators import cleaning
 from stayflow.sources import store
 from stayflow.sources.tables import ADMISSION_LINES, CLEAN_VISITS
 
+# Input of one micro-batch. Every batch goes through all of the stream's state, so their number must not follow that of the files.
+BATCH_BYTES = 2**30
+
 LINE_FIELDS = (
     "exported_at", "src_file", "src_row", "rm", "tgl_masuk", "tgl_keluar", "los", "usia_raw", "jenis_kelamin",
     "kode_diagnosis", "diagnosa", "ruang_perawatan", "jenis_perawatan", "cara_datang",
@@ -116,14 +119,14 @@ def apply_export_files(spark: SparkSession, raw: DataFrame, files: list[str], st
 # ------------------------------------------------------------------ stream
 
 def stream_clean_admissions(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
-                            max_files_per_trigger: int = 1):
+                            max_bytes_per_trigger: int = BATCH_BYTES):
     """Run the cleaning stream over every file now in ``source_dir`` and stop (restartable).
 
     The state store keeps the first surviving line per visit; each micro-batch
     appends the re-derived rows of the visits whose first line changed.
     """
     lines = (
-        spark.readStream.schema(ADMISSION_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+        spark.readStream.schema(ADMISSION_LINES).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     )
     firsts = first_line_per_visit(surviving_lines(lines))
 
@@ -140,9 +143,9 @@ def stream_clean_admissions(spark: SparkSession, source_dir: str, state_dir: str
 
 
 def stream_scores(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, score_fn,
-                  schema, max_files_per_trigger: int = 1):
+                  schema, max_bytes_per_trigger: int = BATCH_BYTES):
     """Score request files as they land, appending to a Parquet table (exactly once per row)."""
-    reqs = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    reqs = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir)
     query = (
         score_fn(reqs).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", out_dir).trigger(availableNow=True).start()

@@ -55,3 +55,12 @@ def test_a_merge_that_broke_off_is_repeated(spark, exports):
     changes = incremental.changes_from_first(incremental.first_line_per_visit(incremental.surviving_lines(lines)), 2)
     changes.write.mode("append").parquet(f"{state}/clean_changes")
     assert rows_of(incremental_jobs.apply_exports(spark, lines, state, [files[:3]])) == want
+
+
+def test_a_stream_takes_many_small_files_at_once(spark, exports):
+    lines, _, want = exports
+    base = tempfile.mkdtemp(prefix="stream-")
+    lines.repartition(12).write.parquet(f"{base}/landing")
+    query = incremental.stream_clean_admissions(spark, f"{base}/landing", f"{base}/state", f"{base}/checkpoint")
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert rows_of(incremental.current_clean(spark, f"{base}/state/clean_changes")) == want
