@@ -103,7 +103,9 @@ def test_tuning_comparison_and_stored_bundle(spark, sf0001, monkeypatch):
 def test_forest_is_tested_without_collecting_it(spark, sf0001, monkeypatch):
     prep = training.prepare(features(spark, sf0001), cv=False)
     cand = training.Candidate(config.FOREST, (("trees", 8), ("max_depth", None), ("min_split", 2)))
-    by_nodes = training.score_rows(prep.test, training.fit_on_training(prep, cand), cand.model)
+    nodes = training.fit_on_training(prep, cand)
+    by_nodes = training.score_rows(prep.test, nodes, cand.model)
+    collected = training.trees.with_probabilities(prep.test, training.trees.load_ensemble(nodes, cand.model), training.FIT_INPUTS).collect()
 
     def refuse(*_):
         raise AssertionError("the forest was collected")
@@ -112,6 +114,9 @@ def test_forest_is_tested_without_collecting_it(spark, sf0001, monkeypatch):
     monkeypatch.setattr(training_jobs, "FOREST_DEFAULT", cand)
     found = {r.no_registrasi: r for r in training_jobs.fit_random_forest(spark, sf0001).collect()}
     expected = by_nodes.collect()
+    found_by_nodes = {r.no_registrasi: r for r in expected}
+    assert by_nodes.columns == [*prep.test.columns, "prob_short", "prob_medium", "prob_long", "predicted"]
+    assert len(collected) == len(expected) and all(np.allclose(r[-4:-1], found_by_nodes[r.no_registrasi][-4:-1], atol=1e-8) for r in collected)
     assert len(found) == len(expected) > 0
     for r in expected:
         got = found[r.no_registrasi]
