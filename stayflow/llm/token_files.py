@@ -42,6 +42,7 @@ ESCAPE = 15
 HOLDS = np.where(WIDTHS > 0, 60 // np.maximum(WIDTHS, 1), 1)
 FILE_IDS = 1 << 22
 KNOWN_WORDS = 1 << 19
+ENCODED_AT_ONCE = 20_000
 MARKS = ".,;:!?"
 DOCUMENTS = 1000
 FILES = "part int, nth int, path string, documents long, ids long"
@@ -51,39 +52,46 @@ FILES_A_TASK = 8
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that hold ``ids`` (below 2 ** 60), and the number of the first word of each block."""
-    packed, blocks, done = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-    for i in range(0, len(ids), PACKED_AT_ONCE):
-        words, firsts = _pack_blocks(ids[i : i + PACKED_AT_ONCE].astype(np.uint64))
-        packed.append(words)
-        blocks.append(firsts + done)
-        done += len(words)
-    return np.concatenate(packed), np.concatenate(blocks)
-
-
-def _pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
-    here = np.arange(n, dtype=np.int32)
-    left = np.minimum(n - here, BLOCK - here % BLOCK)
-    selector, takes = np.full(n, ESCAPE, np.int8), np.ones(n, np.int32)
-    for s in range(ESCAPE - 3, -1, -1):  # the widest first, as denser selectors take precedence
-        wide = np.zeros(n + 1, np.int32)
-        np.cumsum(ids >= np.uint64(1 << int(WIDTHS[s])), out=wide[1:])
-        held = np.minimum(HOLDS[s], left)
-        fits = wide[here + held] == wide[:n]
-        selector[fits] = s
-        takes[fits] = held[fits]
+    parts = [slice(i, min(i + PACKED_AT_ONCE, n)) for i in range(0, n, PACKED_AT_ONCE)]
+    selector, takes, starts = np.empty(n, np.int8), np.empty(n, np.int8), np.zeros(n, bool)
+    for part in parts:
+        selector[part], takes[part] = _choices(ids[part].astype(np.uint64))
 
     # all blocks advance together by one word at a time
-    at, firsts = np.arange(0, n, BLOCK), []
+    at = np.arange(0, n, BLOCK)
     while len(at):
-        firsts.append(at)
+        starts[at] = True
         at = at + takes[at]
         at = at[(at < n) & (at % BLOCK > 0)]
-    first = np.sort(np.concatenate(firsts))
-    word = np.repeat(np.arange(len(first)), takes[first])
-    shift = 4 + (here - first[word]) * WIDTHS[selector[first]][word]
-    packed = np.bitwise_or.reduceat(ids << shift.astype(np.uint64), first)
-    return packed | selector[first].astype(np.uint64), np.searchsorted(first, np.arange(0, n, BLOCK))
+
+    packed = [np.empty(0, np.uint64)]
+    for part in parts:
+        first = np.flatnonzero(starts[part])
+        chosen, held = selector[part][first], takes[part][first]
+        place = np.arange(part.stop - part.start) - np.repeat(first, held)
+        shift = 4 + place * np.repeat(WIDTHS[chosen], held)
+        packed.append(np.bitwise_or.reduceat(ids[part].astype(np.uint64) << shift.astype(np.uint64), first) | chosen.astype(np.uint64))
+    return np.concatenate(packed), np.searchsorted(np.flatnonzero(starts), np.arange(0, n, BLOCK))
+
+
+def _choices(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a word that starts at each of ``ids``: its selector, and how many ids it takes."""
+    n = len(ids)
+    at = np.arange(n)
+    left = np.minimum(n - at, BLOCK - at % BLOCK)
+    selector, takes = np.full(n, ESCAPE, np.int8), np.ones(n, np.int8)
+    # the widest first that is needed; a denser selector only fits where all wider ones do
+    for s in range(min(int(np.searchsorted(WIDTHS[: ESCAPE - 2], int(ids.max()).bit_length())), ESCAPE - 3), -1, -1):
+        wide = np.zeros(n + 1, np.int32)
+        np.cumsum(ids >= np.uint64(1 << int(WIDTHS[s])), out=wide[1:])
+        held = np.minimum(HOLDS[s], left[at])
+        fits = wide[at + held] == wide[at]
+        at = at[fits]
+        if not len(at):
+            break
+        selector[at], takes[at] = s, held[fits]
+    return selector, takes
 
 
 def unpack(words: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
@@ -110,34 +118,61 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.known]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the word's number; its ids are ids[ends[number] : ends[number + 1]]
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after the other, and where each word ends, after a first 0."""
+        start = self.ends[numbers]
+        size = self.ends[numbers + 1] - start
+        end = np.concatenate([[0], np.cumsum(size)])
+        return self.ids[np.repeat(start - end[:-1], size) + np.arange(end[-1])], end
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words one after the other, and their number for each word."""
+        found, of_word = None, np.empty(0, np.int64)
+        if all(map(str.isalpha, words)):
+            # as one text, which takes half the time, if each word stays whole
+            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            of_word = np.array(found.word_ids, np.int64)
+        if found is None or len(np.unique(of_word)) != len(words):
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            of_word = np.array(found.word_ids, np.int64)
+        return np.array(found.ids, np.uint32), np.bincount(of_word, minlength=len(words))
+
+    def _learn(self, new: list[str]) -> None:
         stems = [w.rstrip(MARKS) for w in new]
         marked = {w: (s, w[len(s):]) for w, s in zip(new, stems, strict=True) if len(s) < len(w) and s[-1:].isalpha()}
         parts = {p for pair in marked.values() for p in pair if p not in self.known}
-        plain = list(parts.union(w for w in new if w not in marked))
-        found = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(found.ids, np.uint32).tobytes()
-        bounds = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(plain) + 1))).tolist()
-        self.known.update((w, data[a:b]) for w, a, b in zip(plain, bounds[:-1], bounds[1:], strict=True))
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in marked.items())
+        plain = parts.union(w for w in new if w not in marked)
+        letters = [w for w in plain if w.isalpha()]
+        for some in (letters, [w for w in plain if not w.isalpha()]):
+            for i in range(0, len(some), ENCODED_AT_ONCE):
+                self._remember(some[i : i + ENCODED_AT_ONCE], *self._encode(some[i : i + ENCODED_AT_ONCE]))
+        ids, end = self._ids_of(np.array([self.known[p] for pair in marked.values() for p in pair], np.int64))
+        self._remember(list(marked), ids, np.diff(end[::2]))
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and their number for each text; null counts as empty."""
         split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        self._learn(distinct)
-        coded = [self.known[w] for w in distinct]
-        size = np.array([len(c) // 4 for c in coded], np.int64)
-        start = np.cumsum(size) - size
-        word = words.indices.to_numpy()
-        end = np.concatenate([[0], np.cumsum(size[word])])
-        ids = np.frombuffer(b"".join(coded), np.uint32)[np.repeat(start[word] - end[:-1], size[word]) + np.arange(end[-1])]
+            self._forget()
+        numbers = np.array([self.known.get(w, -1) for w in distinct], np.int64)
+        unknown = np.flatnonzero(numbers < 0)
+        new = [distinct[i] for i in unknown.tolist()]
+        self._learn(new)
+        numbers[unknown] = [self.known[w] for w in new]
+        ids, end = self._ids_of(numbers[words.indices.to_numpy()])
         return ids, np.diff(end[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])])
 
 

@@ -3,11 +3,12 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from stayflow.llm.token_files import BLOCK, pack, read_token_files, tokenized_documents, unpack, write_token_files
+from stayflow.llm.token_files import BLOCK, WordEncoder, pack, read_token_files, tokenized_documents, unpack, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -57,3 +58,11 @@ def test_every_document_is_described(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     found = sorted(map(tuple, tokenized_documents(spark, sf0001).collect()))
     assert found == sorted((name, start, len(ids) // 4, zlib.crc32(ids)) for name, start, ids in expected(rows, 1))
+
+
+def test_words_that_the_tokenizer_parts_keep_all_ids(tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "ab": 1, "x": 2, "cd": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.Split("x", "isolated")])
+    tokenizer.save(str(tmp_path / "parts.json"))
+    ids, lengths = WordEncoder(str(tmp_path / "parts.json"))(pa.array(["abxcd, ab", None, "cd\nabx"]))
+    assert ids.tolist() == [1, 2, 3, 0, 1, 3, 1, 2] and lengths.tolist() == [5, 0, 3]
